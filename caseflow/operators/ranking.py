@@ -100,3 +100,29 @@ def mid_ranks(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     cum = running_totals(counts, group_cols, value_col, ["c"], buckets)
     return cum.withColumn("mid_rank", F.col("cum_c") - (F.col("c") - 1) / 2.0)
+
+
+_LOCAL_BITS = 33
+
+
+def number_rows(df: DataFrame, order_cols: Sequence, name: str = "row_no", start: int = 1) -> DataFrame:
+    """Give each row its 1-based position in a total order, without a one-task window.
+
+    The rows are range-partitioned and sorted by ``order_cols`` (which must
+    break all ties), tagged with their partition and position, and written to
+    the session's reliable checkpoint folder so the numbering cannot change if
+    a task is recomputed. Per-partition counts (one row per partition, a
+    bound set by the partition count) become offsets.
+    """
+    from caseflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
+        .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_off") + F.col("_pos") + F.lit(start))
+            .drop("_mid", "_part", "_pos", "_off"))
