@@ -117,12 +117,12 @@ def number_rows(df: DataFrame, order_cols: Sequence, name: str = "row_no", start
     from caseflow.session import checkpoint_dir
 
     checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
-        .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_off") + F.col("_pos") + F.lit(start))
-            .drop("_mid", "_part", "_pos", "_off"))
+    tagged = df.orderBy(*order_cols).withColumn("_nr_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = tagged.withColumn("_nr_part", F.shiftright("_nr_mid", _LOCAL_BITS)) \
+        .withColumn("_nr_pos", F.col("_nr_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+    sizes = tagged.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_n"))
+    before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_nr_part", F.coalesce(F.sum("_nr_n").over(before), F.lit(0)).alias("_nr_off"))
+    return (tagged.join(F.broadcast(offsets), "_nr_part")
+            .withColumn(name, F.col("_nr_off") + F.col("_nr_pos") + F.lit(start))
+            .drop("_nr_mid", "_nr_part", "_nr_pos", "_nr_off"))

@@ -13,7 +13,7 @@ def data_root(scale: str = "sf0.001") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[4]", app_name="caseflow-tests", shuffle_partitions=8)
+    s = build_session(master="local[4]", app_name="caseflow-tests", shuffle_partitions=8, driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="caseflow-test-ckpt-"))
     yield s
