@@ -535,3 +535,62 @@ SELECT '{c}.{cc}' AS child, '{p}.{pk}' AS parent,
     AS mean_children
 FROM (SELECT k.{cc} AS k, k.n, EXISTS (SELECT 1 FROM {p} WHERE {p}.{pk} = k.{cc}) AS hit
       FROM (SELECT {cc}, count(*) AS n FROM {c} WHERE {cc} IS NOT NULL GROUP BY 1) k)""" for c, cc, p, pk in KEY_PAIRS)
+
+
+# ---------------------------------------------------------------- feature screening and the combined report
+
+def target_correlations(frame: DataFrame, target: str, columns: list[str], k: int = 10,
+                        min_n: int = 30) -> DataFrame:
+    """Features ranked by |Pearson r| with the target (pairwise complete, at least ``min_n`` rows)."""
+    long = _melt(frame, [target], columns, "double", "feature", "x").filter(
+        F.col("x").isNotNull() & F.col(target).isNotNull())
+    agg = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.regr_sxx(target, "x").alias("sxx"),
+                                      F.regr_syy(target, "x").alias("syy"), F.regr_sxy(target, "x").alias("sxy"))
+    r = agg.filter((F.col("n") >= min_n) & (F.col("sxx") > 0) & (F.col("syy") > 0)).select(
+        "feature", "n", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+        .alias("r"))
+    return r.withColumn("abs_r", F.abs("r")).orderBy(F.col("abs_r").desc(), "feature").limit(k)
+
+
+def target_correlations_job(spark: SparkSession, root: str) -> DataFrame:
+    from caseflow.plans.features import PROGRESS_NUMERIC, progress_frame
+    return target_correlations(progress_frame(Tables(spark, root), "deployed"), "mean_progress", PROGRESS_NUMERIC)
+
+
+def statistics_report(spark: SparkSession, root: str) -> DataFrame:
+    """All sections of the descriptive and inferential analysis as one long table (section, row as JSON)."""
+    from caseflow.plans import reports as R
+
+    t = Tables(spark, root)
+    sections = {
+        "safehouse_occupancy": R.occupancy(t.safehouses),
+        "resident_categories": value_counts({"residents": t.residents}, {"residents": PROFILED_CATEGORIES["residents"]}),
+        "resident_flags": flag_rates({"residents": t.residents}, {"residents": PROFILED_FLAGS["residents"]}),
+        "risk_transition": crosstab(t.residents, "initial_risk_level", "current_risk_level"),
+        "monthly_giving": R.monthly_monetary_stats(t.donations),
+        "program_allocations": R.program_allocation_stats(t.donation_allocations),
+        "top_donors": R.top_donors(t.donations),
+        "education_describe": describe_columns({"education_records": t.education_records},
+                                               {"education_records": DESCRIBED_COLUMNS["education_records"]}),
+        "progress_by_level": progress_by_education_level(t.education_records),
+        "attendance_progress_correlation": pearson(t.education_records, "attendance_rate", "progress_percent"),
+        "progress_anova": anova(t.education_records, "education_level", "progress_percent"),
+        "health_describe": describe_columns({"health_wellbeing_records": t.health_wellbeing_records},
+                                            {"health_wellbeing_records":
+                                             DESCRIBED_COLUMNS["health_wellbeing_records"]}),
+        "health_correlations": correlation_matrix(t.health_wellbeing_records, HEALTH_MATRIX_COLUMNS),
+        "monthly_health": R.monthly_health_scores(t.health_wellbeing_records),
+        "incident_independence": chi_squared(t.incident_reports, "incident_type", "severity"),
+        "emotional_shift": emotional_shift_test(t.process_recordings),
+        "visit_independence": chi_squared(t.home_visitations, "family_cooperation_level", "visit_outcome"),
+        "engagement_by_platform": engagement_by_platform(t.social_media_posts),
+        "engagement_kruskal_wallis": kruskal_wallis(t.social_media_posts, "platform", "engagement_rate"),
+        "referrals_by_call_to_action": R.referrals_by_call_to_action(t.social_media_posts),
+    }
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+                       .alias("row")) for name, df in sections.items()]
+    return _union_all(parts)
+
+
+def statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return statistics_report(spark, root)
