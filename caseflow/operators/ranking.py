@@ -52,14 +52,29 @@ def value_counts_of(df: DataFrame, group_cols: Sequence[str], value_col: str) ->
             .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("c")))
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact quantiles with linear interpolation at position p x (n - 1), per group.
-
-    Returns one row per group with a column ``q_<i>`` per probability (in order).
+def distinct_value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                          materialize: bool = True) -> DataFrame:
+    """Reduce a column to one row per (group, distinct value) with its count ``c``.
+
+    This is the only pass over the raw rows; every quantile, moment and
+    outlier count downstream reads the reduced table. It is checkpointed to
+    the session's reliable checkpoint folder so the several consumers do not
+    rescan the source and lineage stays short.
     """
-    group_cols = list(group_cols)
+    from caseflow.session import checkpoint_dir
+
     counts = value_counts_of(df, group_cols, value_col).withColumn(value_col, F.col(value_col).cast("double"))
+    counts = counts.groupBy(*group_cols, value_col).agg(F.sum("c").alias("c"))
+    if materialize:
+        checkpoint_dir(df.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    return counts
+
+
+def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
+                          probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact interpolated quantiles from a (group, value, c) table; one row per group, ``q_<i>`` per p."""
+    group_cols = list(group_cols)
     cum = running_totals(counts, group_cols, value_col, ["c"], buckets)
     sizes = counts.groupBy(*group_cols).agg(F.sum("c").alias("_n"))
     targets = sizes.select(*group_cols, "_n", F.explode(F.array(*[
@@ -86,10 +101,33 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     q = (picked.join(targets.select(*group_cols, "qi", "h", "lo"), group_cols + ["qi"])
          .select(*group_cols, "qi", (F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
                  .alias("q")))
-    out = q.groupBy(*group_cols).agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q_{i}")
-                                        for i in range(len(probs))]) if group_cols else \
-        q.agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
-    return out
+    cols = [F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))]
+    return q.groupBy(*group_cols).agg(*cols) if group_cols else q.agg(*cols)
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                    probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact quantiles with linear interpolation at position p x (n - 1), per group.
+
+    Returns one row per group with a column ``q_<i>`` per probability (in order).
+    """
+    counts = distinct_value_counts(df, group_cols, value_col)
+    return quantiles_from_counts(counts, group_cols, value_col, probs, buckets)
+
+
+def moments_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """count, mean, sample std, min and max per group from a (group, value, c) table."""
+    group_cols = list(group_cols)
+    v = F.col(value_col)
+    first = counts.groupBy(*group_cols).agg(
+        F.sum("c").alias("count"), (F.sum(v * F.col("c")) / F.sum("c")).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    spread = counts.join(first.select(*group_cols, "mean"), group_cols) if group_cols else \
+        counts.crossJoin(first.select("mean"))
+    ss = spread.groupBy(*group_cols).agg(F.sum(F.col("c") * (v - F.col("mean")) ** 2).alias("_ss"))
+    out = first.join(ss, group_cols) if group_cols else first.crossJoin(ss)
+    return out.withColumn("std", F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1)))) \
+        .drop("_ss")
 
 
 def mid_ranks(counts: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.distributions import chi2_upper_p, f_upper_p, t_two_sided_p
-from caseflow.operators.ranking import exact_quantiles, mid_ranks, value_counts_of
+from caseflow.operators.ranking import (distinct_value_counts, exact_quantiles, mid_ranks, moments_from_counts,
+                                       quantiles_from_counts, value_counts_of)
 from caseflow.sources.tables import DOMAIN_TABLES, Tables
 
 #: Category columns profiled per table.
@@ -171,15 +172,13 @@ def _long_numeric(frames: dict[str, DataFrame], columns: dict[str, list[str]]) -
 
 
 def describe(long: DataFrame, group_cols: list[str], value_col: str = "value") -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles, max per group."""
-    moments = long.groupBy(*group_cols).agg(
-        F.count(value_col).alias("count"), F.avg(value_col).alias("mean"),
-        F.stddev_samp(value_col).alias("std"), F.min(value_col).alias("min"), F.max(value_col).alias("max"))
-    qs = exact_quantiles(long, group_cols, value_col, [0.25, 0.5, 0.75])
+    """Count, mean, sample std, min, exact interpolated quartiles, max per group (one pass over the rows)."""
+    counts = distinct_value_counts(long, group_cols, value_col)
+    moments = moments_from_counts(counts, group_cols, value_col)
+    qs = quantiles_from_counts(counts, group_cols, value_col, [0.25, 0.5, 0.75])
     return moments.join(qs, group_cols).select(
-        *group_cols, "count", "mean", "std", F.col("min").cast("double").alias("min"),
-        F.col("q_0").alias("q25"), F.col("q_1").alias("median"), F.col("q_2").alias("q75"),
-        F.col("max").cast("double").alias("max"))
+        *group_cols, "count", "mean", "std", "min",
+        F.col("q_0").alias("q25"), F.col("q_1").alias("median"), F.col("q_2").alias("q75"), "max")
 
 
 def describe_columns(frames: dict[str, DataFrame], columns=DESCRIBED_COLUMNS) -> DataFrame:
@@ -201,9 +200,9 @@ def grouped_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     """Mean, exact median, sample std and count of ``value`` per non-NULL ``by``."""
     base = df.filter(F.col(by).isNotNull() & F.col(value).isNotNull()).select(
         F.col(by), F.col(value).cast("double").alias("value"))
-    moments = base.groupBy(by).agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-                                   F.count(F.lit(1)).alias("count"))
-    med = exact_quantiles(base, [by], "value", [0.5]).withColumnRenamed("q_0", "median")
+    counts = distinct_value_counts(base, [by], "value")
+    moments = moments_from_counts(counts, [by], "value")
+    med = quantiles_from_counts(counts, [by], "value", [0.5]).withColumnRenamed("q_0", "median")
     return moments.join(med, by).select(by, "mean", "median", "std", "count")
 
 
@@ -215,26 +214,26 @@ def engagement_by_platform(posts: DataFrame) -> DataFrame:
     dims = ["platform", "post_type", "content_topic"]
     long = _melt(posts, ["engagement_rate"], dims, "string", "dimension", "value") \
         .filter(F.col("value").isNotNull() & F.col("engagement_rate").isNotNull())
-    moments = long.groupBy("dimension", "value").agg(
-        F.avg("engagement_rate").alias("mean_rate"), F.stddev_samp("engagement_rate").alias("std_rate"),
-        F.count(F.lit(1)).alias("posts"))
-    med = exact_quantiles(long, ["dimension", "value"], "engagement_rate", [0.5])
+    counts = distinct_value_counts(long, ["dimension", "value"], "engagement_rate")
+    moments = moments_from_counts(counts, ["dimension", "value"], "engagement_rate")
+    med = quantiles_from_counts(counts, ["dimension", "value"], "engagement_rate", [0.5])
     return moments.join(med, ["dimension", "value"]).select(
-        "dimension", "value", "mean_rate", F.col("q_0").alias("median_rate"), "std_rate", "posts")
+        "dimension", "value", F.col("mean").alias("mean_rate"), F.col("q_0").alias("median_rate"),
+        F.col("std").alias("std_rate"), F.col("count").alias("posts"))
 
 
 def iqr_outliers(frames: dict[str, DataFrame], columns=OUTLIER_COLUMNS) -> DataFrame:
     """Quartile fences per column and counts strictly outside them; rows are only counted."""
-    long = _long_numeric(frames, columns)
     keys = ["table_name", "column_name"]
-    fences = exact_quantiles(long, keys, "value", [0.25, 0.75]).select(
+    counts = distinct_value_counts(_long_numeric(frames, columns), keys, "value")
+    fences = quantiles_from_counts(counts, keys, "value", [0.25, 0.75]).select(
         *keys, F.col("q_0").alias("q1"), F.col("q_1").alias("q3"))
     fences = fences.withColumn("iqr", F.col("q3") - F.col("q1")) \
         .withColumn("lower", F.col("q1") - 1.5 * F.col("iqr")).withColumn("upper", F.col("q3") + 1.5 * F.col("iqr"))
-    counts = long.join(fences.select(*keys, "lower", "upper"), keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("value") < F.col("lower")).alias("below"),
-        F.count_if(F.col("value") > F.col("upper")).alias("above"))
-    return fences.join(counts, keys).select(*keys, "n", "q1", "q3", "iqr", "lower", "upper", "below", "above")
+    tallies = counts.join(fences.select(*keys, "lower", "upper"), keys).groupBy(*keys).agg(
+        F.sum("c").alias("n"), F.sum(F.when(F.col("value") < F.col("lower"), F.col("c")).otherwise(0)).alias("below"),
+        F.sum(F.when(F.col("value") > F.col("upper"), F.col("c")).otherwise(0)).alias("above"))
+    return fences.join(tallies, keys).select(*keys, "n", "q1", "q3", "iqr", "lower", "upper", "below", "above")
 
 
 def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:

@@ -27,11 +27,11 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
@@ -42,7 +42,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def _close(a, b):
@@ -50,7 +50,7 @@ def _close(a, b):
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
+            return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-9)
         except (TypeError, ValueError):
             return False
     if isinstance(a, tuple) and isinstance(b, tuple):
