@@ -164,3 +164,16 @@ def number_rows(df: DataFrame, order_cols: Sequence, name: str = "row_no", start
     return (tagged.join(F.broadcast(offsets), "_nr_part")
             .withColumn(name, F.col("_nr_off") + F.col("_nr_pos") + F.lit(start))
             .drop("_nr_mid", "_nr_part", "_nr_pos", "_nr_off"))
+
+
+def rank_within(df: DataFrame, key: str, order_cols: Sequence, name: str = "pos") -> DataFrame:
+    """0-based position of each row within its ``key`` group in ``order_cols`` order.
+
+    Uses the distributed global numbering (sorted by key, then order) and
+    subtracts each key's first position, so a key holding a large share of the
+    rows is spread over many tasks instead of one window partition.
+    """
+    numbered = number_rows(df, [F.col(key)] + list(order_cols), "_rw_global", start=0)
+    starts = numbered.groupBy(key).agg(F.min("_rw_global").alias("_rw_start"))
+    return (numbered.join(starts, key).withColumn(name, F.col("_rw_global") - F.col("_rw_start"))
+            .drop("_rw_global", "_rw_start"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import ws_trim
 from caseflow.operators.edge import edge_record, top_program
-from caseflow.operators.ranking import exact_quantiles
+from caseflow.operators.ranking import exact_quantiles, rank_within
 from caseflow.sources.tables import Tables, unique_rows
 
 SNAPSHOT = dt.date(2025, 8, 1)
@@ -350,16 +350,23 @@ def resident_features(t: Tables, as_of: dt.date) -> DataFrame:
 # ---------------------------------------------------------------- check-ins
 
 def education_checkin_pairs(education: DataFrame) -> DataFrame:
-    """Consecutive check-ins per resident; each row's target is the next check-in's progress."""
+    """Consecutive check-ins per resident; each row's target is the next check-in's progress.
+
+    Positions within a resident come from a distributed numbering, and the
+    previous and next check-ins are found by an equi-join on (resident,
+    position +/- 1), so no resident's history has to fit in one task.
+    """
     rows = unique_rows(education, "education_records").filter(
-        F.col("record_date").isNotNull() & F.col("progress_percent").isNotNull())
-    w = Window.partitionBy("resident_id").orderBy("record_date", "education_record_id")
-    return (rows.select("resident_id", "education_record_id", "record_date", "education_level",
-                        F.col("progress_percent").alias("current_progress"),
-                        F.lead("progress_percent").over(w).alias("next_progress"),
-                        (F.col("progress_percent") - F.lag("progress_percent").over(w)).alias("change"),
-                        (F.row_number().over(w) - 1).cast("int").alias("prior_checkins"))
-            .filter(F.col("next_progress").isNotNull()))
+        F.col("record_date").isNotNull() & F.col("progress_percent").isNotNull()).select(
+        "resident_id", "education_record_id", "record_date", "education_level", "progress_percent")
+    ranked = rank_within(rows, "resident_id", ["record_date", "education_record_id"], "pos")
+    nxt = ranked.select("resident_id", (F.col("pos") - 1).alias("pos"), F.col("progress_percent").alias("next_progress"))
+    prev = ranked.select("resident_id", (F.col("pos") + 1).alias("pos"), F.col("progress_percent").alias("_prev"))
+    return (ranked.join(nxt, ["resident_id", "pos"], "inner").join(prev, ["resident_id", "pos"], "left")
+            .select("resident_id", "education_record_id", "record_date", "education_level",
+                    F.col("progress_percent").alias("current_progress"), "next_progress",
+                    (F.col("progress_percent") - F.col("_prev")).alias("change"),
+                    F.col("pos").cast("int").alias("prior_checkins")))
 
 
 HISTORY_SUMS = ["n_inc", "n_high", "n_unres", "n_visit", "n_safety", "n_follow", "n_sess", "n_concern", "n_ref",
@@ -407,16 +414,20 @@ def checkin_history(anchors: DataFrame, t: Tables) -> DataFrame:
         health_sums[f"hk_{c}"] = F.sum(F.col(c).cast("int"))
         health_sums[f"hkn_{c}"] = F.count(c)
     health = shape(t.health_wellbeing_records, F.col("record_date"), health_sums)
-    marks = anchors.select("resident_id", F.col("record_date").alias("d"), "education_record_id",
-                           *[zero[c].alias(c) for c in HISTORY_SUMS])
-    events = marks.unionByName(incidents).unionByName(visits).unionByName(sessions).unionByName(plans) \
+    anchor_days = anchors.select("resident_id", F.col("record_date").alias("d")).distinct().select(
+        "resident_id", "d", F.lit(None).cast("bigint").alias("education_record_id"),
+        *[zero[c].alias(c) for c in HISTORY_SUMS])
+    events = anchor_days.unionByName(incidents).unionByName(visits).unionByName(sessions).unionByName(plans) \
         .unionByName(health).filter(F.col("d").isNotNull())
+    # One row per resident and day: a window partition holds at most one row per calendar day.
+    daily = events.groupBy("resident_id", "d").agg(*[F.sum(c).alias(c) for c in HISTORY_SUMS])
     day = F.unix_date("d")
     upto = Window.partitionBy("resident_id").orderBy(day).rangeBetween(Window.unboundedPreceding, 0)
     last90 = Window.partitionBy("resident_id").orderBy(day).rangeBetween(-90, 0)
-    acc = events.select("education_record_id", *[F.sum(c).over(upto).alias(c) for c in HISTORY_SUMS],
-                        F.sum("n_inc").over(last90).alias("incidents_90d"))
-    acc = acc.filter(F.col("education_record_id").isNotNull())
+    cum = daily.select("resident_id", "d", *[F.sum(c).over(upto).alias(c) for c in HISTORY_SUMS],
+                       F.sum("n_inc").over(last90).alias("incidents_90d"))
+    acc = anchors.select("resident_id", F.col("record_date").alias("d"), "education_record_id") \
+        .join(cum, ["resident_id", "d"], "inner")
 
     def rate(num, den):
         return F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))

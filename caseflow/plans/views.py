@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import (empty_if_null, exact_in, first_upper_rest_lower, humanize, is_blank,
                                      is_ws_blank, title_words, ws_nonblank_or_null, ws_trim)
 from caseflow.operators.edge import first_allocation
+from caseflow.operators.ranking import rank_within
 from caseflow.sources.tables import Tables
 
 #: Resident sub-category flags and their display labels, in display order.
@@ -192,11 +193,12 @@ ORDER BY resident_id DESC LIMIT 8
 
 
 def conference_schedule(plans: DataFrame, as_of: dt.date) -> DataFrame:
-    w = Window.partitionBy("resident_id").orderBy(F.col("case_conference_date").desc(), F.col("plan_id").desc())
-    return (plans.filter(F.col("case_conference_date").isNotNull())
-            .select("plan_id", "resident_id", "case_conference_date",
-                    (F.col("case_conference_date") > F.lit(as_of)).alias("upcoming"),
-                    F.row_number().over(w).cast("int").alias("rank_in_resident")))
+    dated = plans.filter(F.col("case_conference_date").isNotNull()).select(
+        "plan_id", "resident_id", "case_conference_date")
+    ranked = rank_within(dated, "resident_id", [F.col("case_conference_date").desc(), F.col("plan_id").desc()])
+    return ranked.select("plan_id", "resident_id", "case_conference_date",
+                         (F.col("case_conference_date") > F.lit(as_of)).alias("upcoming"),
+                         (F.col("pos") + 1).cast("int").alias("rank_in_resident"))
 
 
 CONFERENCE_SCHEDULE_SQL = """
