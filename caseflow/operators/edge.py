@@ -23,9 +23,17 @@ def edge_record(df: DataFrame, key: str | list[str], order_by: list[str], last:
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def first_allocation(allocations: DataFrame) -> DataFrame:
-    """Each gift's allocation with the lowest allocation_id."""
-    cols = ["donation_id", "allocation_id", "safehouse_id", "program_area", "amount_allocated", "allocation_date"]
+ALLOCATION_COLUMNS = ["donation_id", "allocation_id", "safehouse_id", "program_area", "amount_allocated",
+                      "allocation_date"]
+
+
+def first_allocation(allocations: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each gift's allocation with the lowest allocation_id.
+
+    ``columns`` narrows the carried fields, so the scan reads only what the caller uses.
+    """
+    cols = ALLOCATION_COLUMNS if columns is None else \
+        ["donation_id", "allocation_id"] + [c for c in columns if c not in ("donation_id", "allocation_id")]
     return edge_record(allocations.select(*cols), "donation_id", ["allocation_id"]).select(*cols)
 
 

@@ -357,7 +357,9 @@ def listing_name() -> Column:
 
 def _enrich_gifts(gifts: DataFrame, supporters: DataFrame, allocations: DataFrame) -> DataFrame:
     sup = supporters.select("supporter_id", "display_name", "organization_name", "first_name", "last_name", "email")
-    first = first_allocation(allocations).select("donation_id", "program_area")
+    # Only the listed gifts' allocations are aggregated.
+    relevant = allocations.join(gifts.select("donation_id"), "donation_id", "left_semi")
+    first = first_allocation(relevant, ["program_area"]).select("donation_id", "program_area")
     return (gifts.select("donation_id", "donation_date", "amount", "supporter_id")
             .join(sup, "supporter_id", "left")
             .join(first, "donation_id", "left")
@@ -371,9 +373,7 @@ def recent_donations(donations: DataFrame, supporters: DataFrame, allocations: D
         raise ValueError("n must be between 1 and 500")
     top = (donations.select("donation_id", "donation_date", "amount", "supporter_id")
            .orderBy(F.col("donation_date").desc(), F.col("donation_id").desc()).limit(n))
-    # Semi-join the allocations to the n gifts first, so only their rows reach the aggregate.
-    allocs = allocations.join(top.select("donation_id"), "donation_id", "left_semi")
-    return (_enrich_gifts(top, supporters, allocs)
+    return (_enrich_gifts(top, supporters, allocations)
             .orderBy(F.col("donation_date").desc(), F.col("donation_id").desc()))
 
 
@@ -420,7 +420,8 @@ def contribution_ledger(donations: DataFrame, supporters: DataFrame, allocations
     """Every gift reshaped by contribution type, newest first (unsorted when feeding aggregates)."""
     names = supporter_directory(supporters).select("supporter_id", F.col("name").alias("dir_name"))
     houses = safehouses.select("safehouse_id", F.col("name").alias("house"))
-    first = first_allocation(allocations.join(houses.select("safehouse_id"), "safehouse_id", "left_semi"))
+    first = first_allocation(allocations.join(houses.select("safehouse_id"), "safehouse_id", "left_semi"),
+                             ["safehouse_id", "program_area"])
     first = first.join(houses, "safehouse_id", "left").select(
         "donation_id", F.col("program_area").alias("fa_program"), "house")
     ctype = F.coalesce(_map_lookup(CONTRIBUTION_TYPES, ws_trim("donation_type")), F.lit("Monetary"))
@@ -457,7 +458,7 @@ def donor_history(supporters: DataFrame, donations: DataFrame, allocations: Data
     owners = (supporters.select(F.lower(ws_trim("email")).alias("email"), "supporter_id")
               .filter(F.col("email").isNotNull() & (F.col("email") != ""))
               .groupBy("email").agg(F.min("supporter_id").alias("supporter_id")))
-    first = first_allocation(allocations).select("donation_id", "program_area")
+    first = first_allocation(allocations, ["program_area"]).select("donation_id", "program_area")
     return (owners.join(donations.select("supporter_id", "donation_id", "donation_date", "amount"), "supporter_id")
             .join(first, "donation_id", "left")
             .select("email", "supporter_id", "donation_id", "donation_date", "amount", "program_area")
