@@ -803,3 +803,56 @@ SELECT post_id, CAST(caption_length AS DOUBLE) AS caption_length, CAST(num_hasht
        {_clean_sql("coalesce(dayname(created_at), 'Unknown')")} AS post_dow, engagement_rate
 FROM (SELECT DISTINCT ON (post_id) * FROM social_media_posts) WHERE engagement_rate IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- frame checks
+
+def check_feature_frame(name: str, frame: DataFrame, features: list[str], target: str,
+                        base: DataFrame | None = None) -> DataFrame:
+    """Violations of a training frame: absent columns, NULLs left, target used as a feature, row count drift.
+
+    One row per (check, column) with the number of violations (0 means the check passes).
+    """
+    present = [c for c in features if c in frame.columns]
+    nulls = frame.agg(F.count(F.lit(1)).alias("_rows"),
+                      *[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(present)])
+    rows = [F.struct(F.lit("remaining_nulls").alias("check"), F.lit(c).alias("column"),
+                     F.col(f"n_{i}").cast("bigint").alias("violations")) for i, c in enumerate(present)]
+    rows += [F.struct(F.lit("absent_column").alias("check"), F.lit(c).alias("column"),
+                      F.lit(1).cast("bigint").alias("violations")) for c in features if c not in frame.columns]
+    rows.append(F.struct(F.lit("target_is_feature").alias("check"), F.lit(target).alias("column"),
+                         F.lit(int(target in features)).cast("bigint").alias("violations")))
+    out = nulls
+    if base is not None:
+        out = out.crossJoin(base.agg(F.count(F.lit(1)).alias("_base")))
+        rows.append(F.struct(F.lit("row_count_changed").alias("check"), F.lit("*").alias("column"),
+                             F.abs(F.col("_rows") - F.col("_base")).cast("bigint").alias("violations")))
+    return out.select(F.explode(F.array(*rows)).alias("r")).select(F.lit(name).alias("frame"), "r.*")
+
+
+def feature_frame_checks(t: Tables) -> DataFrame:
+    """Checks of the giving, engagement, progress and trajectory frames after cleaning.
+
+    Only columns the frame itself fills are checked for NULLs; numeric gaps
+    left for the model's median imputation are expected.
+    """
+    giving = clean_giving_features(donor_training_frame(t.supporters, t.donations, t.donation_allocations,
+                                                        SNAPSHOT))
+    checks = [
+        check_feature_frame("giving", giving, GIVING_NUMERIC + GIVING_CATEGORICAL, "total_monetary_value",
+                            base=t.supporters),
+        check_feature_frame("engagement", engagement_frame(t.social_media_posts),
+                            ["boost_budget_php", "post_hour", "has_call_to_action", "is_boosted"] + POST_CATEGORICAL,
+                            "engagement_rate"),
+        check_feature_frame("progress", progress_frame(t, "deployed"), PROGRESS_CATEGORICAL, "mean_progress"),
+        check_feature_frame("trajectory", trajectory_frame(t, "deployed"), TRAJECTORY_CATEGORICAL, "next_progress",
+                            base=education_checkin_pairs(t.education_records)),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def feature_frame_checks_job(spark: SparkSession, root: str) -> DataFrame:
+    return feature_frame_checks(Tables(spark, root))
