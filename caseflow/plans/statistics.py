@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.distributions import chi2_upper_p, f_upper_p, t_two_sided_p
 from caseflow.operators.ranking import (distinct_value_counts, exact_quantiles, mid_ranks, moments_from_counts,
-                                       quantiles_from_counts, value_counts_of)
+                                       quantiles_from_counts)
 from caseflow.sources.tables import DOMAIN_TABLES, Tables
 
 #: Category columns profiled per table.
@@ -363,8 +363,11 @@ def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:
     """Kruskal-Wallis H with mid-ranks and tie correction; chi-squared p with k - 1 dof."""
     base = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull()).select(
         F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-    cells = base.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c"))
-    ranks = mid_ranks(value_counts_of(base, [], "v"), [], "v").select("v", "mid_rank", F.col("c").alias("t"))
+    # The only pass over the rows: counts per (value, group), checkpointed for the steps below.
+    cells = distinct_value_counts(base.withColumnRenamed("v", "value"), ["g"], "value") \
+        .withColumnRenamed("value", "v")
+    per_value = cells.groupBy("v").agg(F.sum("c").alias("c"))
+    ranks = mid_ranks(per_value, [], "v").select("v", "mid_rank", F.col("c").alias("t"))
     ties = ranks.agg(F.sum(F.col("t").cast("double") ** 3 - F.col("t")).alias("tie_sum"))
     per_group = cells.join(ranks.select("v", "mid_rank"), "v").groupBy("g").agg(
         F.sum(F.col("c") * F.col("mid_rank")).alias("rg"), F.sum("c").alias("ng"))

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.text import (empty_if_null, exact_in, first_upper_rest_lower, humanize, is_blank,
-                                     is_ws_blank, title_words, ws_nonblank_or_null, ws_trim)
+from caseflow.functions.text import (empty_if_null, first_upper_rest_lower, humanize, is_ws_blank, title_words,
+                                     ws_nonblank_or_null, ws_trim)
 from caseflow.operators.edge import first_allocation
 from caseflow.operators.ranking import rank_within
 from caseflow.sources.tables import Tables
