@@ -160,3 +160,18 @@ def test_null_profile_counts(spark, odd_root):
     rows = df.filter("table_name = 'supporters' and column_name = 'email' and group_value is null").collect()
     assert len(rows) == 1 and rows[0].missing <= rows[0].rows
     assert df.filter("table_name = 'social_media_posts' and group_value is not null").count() > 0
+
+
+def test_running_totals_agree_for_any_bucket_count(spark):
+    from caseflow.operators.ranking import running_totals
+    rng = random.Random(11)
+    rows = [(g, float(v), rng.randint(1, 5)) for g in ("a", "b") for v in rng.sample(range(5000), 900)]
+    counts = spark.createDataFrame(rows, "g string, v double, c long")
+    one = {(r.g, r.v): r.cum_c for r in running_totals(counts, ["g"], "v", ["c"], buckets=1).collect()}
+    many = {(r.g, r.v): r.cum_c for r in running_totals(counts, ["g"], "v", ["c"], buckets=37).collect()}
+    assert one == many
+    for g in ("a", "b"):
+        acc = 0
+        for v, c in sorted((v, c) for k, v, c in rows if k == g):
+            acc += c
+            assert one[(g, v)] == acc
