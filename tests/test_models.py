@@ -76,3 +76,15 @@ def test_feature_frames_have_no_violations(spark, root):
     from caseflow.plans.features import feature_frame_checks_job
     rows = feature_frame_checks_job(spark, root).collect()
     assert rows and all(r.violations == 0 for r in rows)
+
+
+def test_donor_scores_obey_their_laws(spark, root):
+    rows = T.score_donors_job(spark, root).collect()
+    assert len(rows) == Tables(spark, root).supporters.count()
+    assert len({r.supporter_id for r in rows}) == len(rows)
+    for r in rows:
+        assert None not in (r.p_retained, r.p_lapsed, r.predicted_class, r.predicted_giving)
+        assert 0 <= r.p_retained <= 1 and math.isclose(r.p_retained + r.p_lapsed, 1.0)
+        assert r.predicted_class == ("retained" if r.p_retained >= 0.5 else "lapsed")
+    again = T.score_donors_job(spark, root).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))

@@ -175,3 +175,9 @@ def test_running_totals_agree_for_any_bucket_count(spark):
         for v, c in sorted((v, c) for k, v, c in rows if k == g):
             acc += c
             assert one[(g, v)] == acc
+
+
+def test_statistics_report_has_every_section(spark, root):
+    sections = {r.section for r in S.statistics_report_job(spark, root).select("section").distinct().collect()}
+    assert {"safehouse_occupancy", "progress_anova", "incident_independence", "emotional_shift",
+            "engagement_kruskal_wallis", "health_correlations", "top_donors"} <= sections
