@@ -294,6 +294,12 @@ def train_and_save(spec: ModelSpec, frame: DataFrame, path: str, extra_fn=None)
     if mismatches:
         raise RuntimeError(f"reloaded {spec.name} model disagrees on {mismatches} rows")
     board.write.parquet(f"{folder}/leaderboard")
+    # Every candidate's out-of-fold predictions are kept with the model for later diagnostics.
+    stacked = None
+    for cand, p in held_out.items():
+        part = p.withColumn("candidate", F.lit(cand))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    stacked.write.parquet(f"{folder}/held_out")
     for p in held_out.values():
         p.unpersist()
     return board

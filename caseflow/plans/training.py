@@ -358,29 +358,42 @@ def feature_ablation_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overfit_gap_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Training (refit on all rows, in-sample) and held-out (mean over folds) scores per candidate."""
+    """Training (refit on all rows, in-sample) and held-out (mean over folds) scores per candidate.
+
+    Held-out scores come from the out-of-fold predictions saved with each
+    model; only the in-sample refits are new, and they run concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from caseflow.plans.models import _sized, latest_bundle
+
     t = Tables(spark, root)
     rows = []
     for name, metric in (("retention", "accuracy"), ("giving", "mae")):
         spec = SPECS[name]
-        frame = FRAMES[name](t).persist()
-        _, held_out = cross_validate(spec, frame)
-        data = _prepare(frame, spec)
-        for cand, preds in held_out.items():
-            if metric == "accuracy":
-                per_fold = preds.groupBy("fold").agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))
-                                                     .alias("s"))
-            else:
-                per_fold = preds.groupBy("fold").agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("s"))
-            held = per_fold.agg(F.avg("s")).collect()[0][0]
-            model = fit_pipeline(spec, cand, data)
-            p = _predict(model, data, spec.task)
+        folder = latest_bundle(spark, ensure_model(spark, root, name))
+        held = spark.read.parquet(f"{folder}/held_out")
+        if metric == "accuracy":
+            per_fold = held.groupBy("candidate", "fold").agg(
+                F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("s"))
+        else:
+            per_fold = held.groupBy("candidate", "fold").agg(
+                F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("s"))
+        held_scores = {r.candidate: r.s for r in per_fold.groupBy("candidate").agg(F.avg("s").alias("s")).collect()}
+        data = _sized(_prepare(FRAMES[name](t), spec)).persist()
+
+        def in_sample(cand, spec=spec, data=data, metric=metric):
+            p = _predict(fit_pipeline(spec, cand, data), data, spec.task)
             if metric == "accuracy":
-                train = p.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).collect()[0][0]
-            else:
-                train = p.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).collect()[0][0]
-            rows.append((name, cand, metric, float(train), float(held)))
-            preds.unpersist()
+                return p.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).collect()[0][0]
+            return p.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).collect()[0][0]
+
+        cands = list(spec.candidates)
+        with ThreadPoolExecutor(max_workers=len(cands)) as pool:
+            train_scores = list(pool.map(in_sample, cands))
+        for cand, train in zip(cands, train_scores):
+            rows.append((name, cand, metric, float(train), float(held_scores[cand])))
+        data.unpersist()
     return spark.createDataFrame(rows, "model string, candidate string, metric string, train_score double, "
                                        "held_out_score double")
 

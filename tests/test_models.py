@@ -88,3 +88,15 @@ def test_donor_scores_obey_their_laws(spark, root):
         assert r.predicted_class == ("retained" if r.p_retained >= 0.5 else "lapsed")
     again = T.score_donors_job(spark, root).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_overfit_rating_rules(spark):
+    from caseflow.operators.evaluation import overfit_gap
+    rows = [("retention", "a", "accuracy", 0.95, 0.80), ("retention", "b", "accuracy", 0.85, 0.80),
+            ("retention", "c", "accuracy", 0.81, 0.80), ("giving", "d", "mae", 600.0, 1000.0),
+            ("giving", "e", "mae", 800.0, 1100.0), ("giving", "f", "mae", 900.0, 1000.0)]
+    df = spark.createDataFrame(rows, "model string, candidate string, metric string, train_score double, "
+                                     "held_out_score double")
+    got = {r.candidate: (round(r.gap, 6), r.rating) for r in overfit_gap(df).collect()}
+    assert got == {"a": (0.15, "high"), "b": (0.05, "moderate"), "c": (0.01, "low"),
+                   "d": (400.0, "high"), "e": (300.0, "moderate"), "f": (100.0, "low")}
