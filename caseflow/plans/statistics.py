@@ -121,23 +121,32 @@ def flag_rates(frames: dict[str, DataFrame], flags: dict[str, list[str]]) -> Dat
 
 
 def null_profile(frames: dict[str, DataFrame], by: dict[str, str] | None = None) -> DataFrame:
-    """NULL count of every column of every table, plus per-group counts where ``by`` names a column."""
+    """NULL count of every column of every table, plus per-group counts where ``by`` names a column.
+
+    A grouped table is read once: the whole-table counts are sums over its groups (NULL group included).
+    """
     parts = []
     for table, df in frames.items():
         cols = df.columns
         stats = [F.count_if(F.col(c).isNull()).alias(f"m_{i}") for i, c in enumerate(cols)] + \
             [F.count(F.lit(1)).alias("_rows")]
-        rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m_{i}").alias("missing"))
-                                   for i, c in enumerate(cols)]))
-        whole = df.agg(*stats).select(F.lit(None).cast("string").alias("group_value"), "_rows", rows.alias("r"))
-        parts.append(whole.select(F.lit(table).alias("table_name"), "r.column_name",
-                                  "group_value", "r.missing", F.col("_rows").alias("rows")))
+
+        def long(frame, group_value):
+            rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m_{i}").alias("missing"))
+                                       for i, c in enumerate(cols)]))
+            return frame.select(group_value.alias("group_value"), "_rows", rows.alias("r")).select(
+                F.lit(table).alias("table_name"), "r.column_name", "group_value", "r.missing",
+                F.col("_rows").alias("rows"))
+
         if by and table in by:
             g = by[table]
-            grouped = (df.filter(F.col(g).isNotNull()).groupBy(F.col(g).cast("string").alias("group_value"))
-                       .agg(*stats).select("group_value", "_rows", rows.alias("r")))
-            parts.append(grouped.select(F.lit(table).alias("table_name"), "r.column_name", "group_value",
-                                        "r.missing", F.col("_rows").alias("rows")))
+            grouped = df.groupBy(F.col(g).cast("string").alias("_g")).agg(*stats)
+            whole = grouped.agg(*[F.sum(f"m_{i}").alias(f"m_{i}") for i in range(len(cols))],
+                                F.sum("_rows").alias("_rows"))
+            parts.append(long(whole, F.lit(None).cast("string")))
+            parts.append(long(grouped.filter(F.col("_g").isNotNull()), F.col("_g")))
+        else:
+            parts.append(long(df.agg(*stats), F.lit(None).cast("string")))
     return _union_all(parts)
 
 

@@ -181,3 +181,15 @@ def test_statistics_report_has_every_section(spark, root):
     sections = {r.section for r in S.statistics_report_job(spark, root).select("section").distinct().collect()}
     assert {"safehouse_occupancy", "progress_anova", "incident_independence", "emotional_shift",
             "engagement_kruskal_wallis", "health_correlations", "top_donors"} <= sections
+
+
+def test_null_profile_matches_brute_force_counts(spark, odd_root):
+    import duckdb
+    got = {(r.table_name, r.column_name, r.group_value): (r.missing, r.rows)
+           for r in S.null_profile_job(spark, odd_root).collect()}
+    con = duckdb.connect()
+    for (t, c, g), (m, n) in got.items():
+        where = "" if g is None else "where platform = ?"
+        want = con.execute(f"select count(*) filter (where \"{c}\" is null), count(*) "
+                           f"from '{odd_root}/{t}.parquet' {where}", [] if g is None else [g]).fetchall()[0]
+        assert tuple(want) == (m, n), (t, c, g)
