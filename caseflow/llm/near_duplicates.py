@@ -25,6 +25,7 @@ empty set and no links; repeated rows are copies of each other.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,49 +59,50 @@ def set_digest(members: np.ndarray) -> bytes:
     return hashlib.blake2b(members.tobytes(), digest_size=16).digest()
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's word sequences."""
-    found: list[np.ndarray] = []
+def shingle_sets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """Sorted distinct hashes of each text's word sequences, for a few texts at a time."""
     for data, bounds in w.text_pieces(texts):
         data = w.LOWER[data]
         words = w.find_words(data, bounds, w.SPACED_WORD)
         hashes = w.hash_ranges(data, words.start, words.end)
         windows = w.hash_windows(hashes, SHINGLE)
-        for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-            if end - first >= SHINGLE:
-                found.append(np.unique(windows[first:end - SHINGLE + 1]))
-            else:
-                found.append(w.hash_windows(hashes[first:end], end - first) if end > first else hashes[:0])
-    return found
+        yield [np.unique(windows[first:end - SHINGLE + 1]) if end - first >= SHINGLE
+               else w.hash_windows(hashes[first:end], end - first) if end > first else hashes[:0]
+               for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)]
 
 
-@F.arrow_udf(SIGNED)
-def sign_texts(texts: pa.Array) -> pa.Array:
-    """Size and digest of each text's set, its minwise values, and one bit of each of them."""
-    sets = shingle_sets(texts)
+def _sign(sets: list[np.ndarray]) -> pa.StructArray:
     places = np.zeros((len(sets), PLACES), dtype=np.uint64)
     for row, members in enumerate(sets):
-        for at in range(0, len(members), 4096):
-            part = (members[None, at:at + 4096] * _SEEDS[0][:, None] + _SEEDS[1][:, None]).min(axis=1)
+        for at in range(0, len(members), 1024):
+            part = (members[None, at:at + 1024] * _SEEDS[0][:, None] + _SEEDS[1][:, None]).min(axis=1)
             places[row] = part if not at else np.minimum(places[row], part)
     places = w.mix(places) >> np.uint64(32)
     bits = np.packbits((places & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
     return pa.StructArray.from_arrays(
-        [pa.array([len(x) for x in sets], pa.int64()),
-         pa.array(map(set_digest, sets), pa.binary()),
+        [pa.array([len(x) for x in sets], pa.int64()), pa.array(map(set_digest, sets), pa.binary()),
          w.list_array(places.astype(np.uint32).view(np.int32).reshape(-1), np.arange(len(sets) + 1) * PLACES),
          w.list_array(bits.reshape(-1), np.arange(len(sets) + 1) * (PLACES // 64))], SIGNED.names)
 
 
-@F.arrow_udf(MEMBERS)
-def text_set(texts: pa.Array) -> pa.Array:
-    """Digest and members of each text's set."""
-    sets = shingle_sets(texts)
+def _members(sets: list[np.ndarray]) -> pa.StructArray:
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
     members = w.list_array(np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64), bounds)
     return pa.StructArray.from_arrays([pa.array(map(set_digest, sets), pa.binary()), members], MEMBERS.names)
 
 
+@F.arrow_udf(SIGNED)
+def sign_texts(texts: pa.Array) -> pa.Array:
+    """Size and digest of each text's set, its minwise values, and one bit of each of them."""
+    return pa.concat_arrays([*map(_sign, shingle_sets(texts)), _sign([])])
+
+
+@F.arrow_udf(MEMBERS)
+def text_set(texts: pa.Array) -> pa.Array:
+    """Digest and members of each text's set."""
+    return pa.concat_arrays([*map(_members, shingle_sets(texts)), _members([])])
+
+
 def descend(nodes: DataFrame) -> DataFrame:
     """From rows (node, id, places, ...) to one row per chosen place: the child's name replaces ``node``."""
     def child(turn: int) -> Column:
