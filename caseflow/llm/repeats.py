@@ -190,12 +190,14 @@ def settle(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     these, what has to be split keeps one for each reach.
     """
     occurs = F.sum(F.when(F.col("known"), 2).otherwise(1))
-    repeated = groups.groupBy("core").agg(occurs.alias("n")).where("n > 1").select("core")
+    # Both sides of each join are plain tables, so that a frequent string's rows can be split over tasks.
+    groups = w.stored(groups, "ranked-strings")
+    repeated = w.stored(groups.groupBy("core").agg(occurs.alias("n")).where("n > 1").select("core"), "repeated-strings")
     shared = w.stored(groups.join(repeated, "core", "left_semi"), "shared-strings")
     # Groups of two anchors can reach over the very same bytes: only another place is another occurrence.
     place = F.struct("text_id", "begin")
-    reaches = (shared.where("reach <> 0").groupBy("reach")
-               .agg(F.min(place).alias("one"), (F.bool_or("known") | (F.min(place) != F.max(place))).alias("twice")))
+    reaches = w.stored(shared.where("reach <> 0").groupBy("reach")
+                       .agg(F.min(place).alias("one"), (F.bool_or("known") | (F.min(place) != F.max(place))).alias("twice")), "repeated-reaches")
     marked = w.stored(shared.join(reaches, "reach", "left").withColumns({
         "done": F.col("known") | F.coalesce("twice", F.lit(False)),
         "one": F.coalesce(F.col("one") == place, F.lit(True))}), "marked-strings")
@@ -253,13 +255,19 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id") -> tuple[DataF
     return rows, with_text(cuts).select("text_id.text_key", "text", "spans")
 
 
-def document_repeats_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: bytes in repeated passages, the number of such passages, and a digest of what is left."""
-    rows, cuts = find_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+def cut_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows without their text but with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of what is left."""
+    rows, cuts = find_repeats(documents, id_column)
     left = w.stored(cuts.select("text_key", cut_spans("text", "spans").alias("cut")).select("text_key", "cut.*"), "cut-texts")
     none = F.lit(0).cast("bigint")
-    return rows.join(left, "text_key", "left").select(
-        "doc_id", "n_bytes",
+    results = ("text_key", "digest", "copied", *CUT.names)
+    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c not in CUT.names]).join(left, "text_key", "left").select(
+        *[F.col(f"`{c}`") for c in rows.columns if c not in results],
         F.when(F.col("copied"), F.col("n_bytes")).otherwise(F.coalesce("n_removed", none)).alias("n_removed"),
         F.when(F.col("copied"), F.lit(1).cast("bigint")).otherwise(F.coalesce("n_spans", none)).alias("n_spans"),
         F.when(F.col("copied"), F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256"))
+
+
+def document_repeats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: bytes in repeated passages, the number of such passages, and a digest of what is left."""
+    return cut_documents(read_table(spark, root, "documents").select("doc_id", "text"))
