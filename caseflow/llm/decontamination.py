@@ -118,7 +118,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     ``items`` (ids of the items with such windows).
     """
     windows = w.stored(benchmark_windows(benchmark), "benchmark-windows")
-    sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())
+    sizes = sorted(row["size"] for row in windows.select("size").distinct().collect()) or [WINDOW]
     key, scan = w.free_name(documents, "text_key"), w.free_name(documents, "scan")
     rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("text", "n_words")]
     scanned = w.stored(

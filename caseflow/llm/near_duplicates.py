@@ -7,12 +7,14 @@ and a text moves on to the child named by its own minwise value there. Two texts
 meet at a child as often as their sets are similar; a node chooses
 ``1 / SIMILARITY`` places on average, so that pairs at the threshold keep a steady
 chance to stay together. Small nodes compare all their texts; larger ones compare
-each text with one of their members and walk on. ``TREES`` independent trees
-repeat this until hardly any pair is missed.
+each text with one of their members, and walk on as long as they hold many texts
+that aren't connected. ``TREES`` independent trees repeat this until hardly any
+pair is missed.
 
-Candidates are confirmed on the full sets, in two steps. First every text is
-checked against one likely partner, which ties most groups of copies together.
-Then only candidates between texts that aren't yet connected are left.
+Candidates are confirmed on the full sets, in three steps. First every text is
+checked against its likeliest partner, which ties most groups of copies together.
+Then only candidates between texts that aren't yet connected are left, and at last
+those from what remains of the large nodes.
 
 Equal sets are handled as one. A group of any size is never held in one task, and
 nothing of it is dropped: a large node yields one candidate per text.
@@ -42,9 +44,11 @@ TREES = 12
 PLACES = 128
 FIRST_DEPTH = 2
 SMALL_NODE = 12
+LAST_NODE = 128
+PICKS = 16
 
 #: Of PLACES one-bit signatures, a pair at the threshold differs in 16 on average (deviation 3.7).
-MOST_DIFFERENT_BITS = 36
+MOST_DIFFERENT_BITS = 30
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, size=(2, PLACES), dtype=np.uint64) | np.uint64(1)
 
@@ -103,80 +107,123 @@ def text_set(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([*map(_members, shingle_sets(texts)), _members([])])
 
 
-def descend(nodes: DataFrame) -> DataFrame:
-    """From rows (node, id, places, ...) to one row per chosen place: the child's name replaces ``node``."""
+def descend(nodes: DataFrame, both: bool = True) -> DataFrame:
+    """From rows (node, places, ...) to one row per chosen place: the child's name replaces ``node``."""
     def child(turn: int) -> Column:
         place = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(PLACES)).cast("int")
         return F.xxhash64("node", F.lit(turn), F.get("places", place))
     # the second place is chosen by 1 / SIMILARITY - 1 of the nodes
-    second = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1000)) < 1000 * (1 / SIMILARITY - 1)
+    second = F.lit(both) & (F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1000)) < 1000 * (1 / SIMILARITY - 1))
     children = F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))
     return nodes.select(F.explode(children).alias("node"), *[c for c in nodes.columns if c != "node"])
 
 
+def _different(a: str, b: str) -> Column:
+    """Number of differing one-bit signatures."""
+    return sum(F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(PLACES // 64))
+
+
 def _alike(a: str, b: str) -> Column:
     """Whether sizes and one-bit signatures allow the wanted similarity."""
-    different = sum(F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(PLACES // 64))
-    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (different <= MOST_DIFFERENT_BITS) & (small >= SIMILARITY * large)
+    return (_different(a, b) <= MOST_DIFFERENT_BITS) & (F.least(f"{a}.n", f"{b}.n") >= SIMILARITY * F.greatest(f"{a}.n", f"{b}.n"))
 
 
-def find_candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids whose sets may be similar. ``sets``: id, n, bits, places."""
-    nodes = sets.select("id", F.struct("n", "bits").alias("sign"), "places", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(TREES).cast("bigint"))).alias("node"))
-    for _ in range(FIRST_DEPTH):
-        nodes = descend(nodes)
-    found: list[DataFrame] = []
-    nodes = nodes.select("node", "id", "sign")
-    while True:
-        # The member to compare with is any member, but the same one for the whole node.
-        pick = F.struct(F.xxhash64("node", "id").alias("order"), "id", "sign")
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min(pick).alias("pick")).where("size > 1")
-        shared = w.stored(nodes.join(sizes, "node"), "similarity-nodes")
-        small = shared.where(F.col("size") <= SMALL_NODE).select("node", "id", "sign")
-        a, b = small.alias("a"), small.alias("b")
-        found.append(a.join(b, (F.col("a.node") == F.col("b.node")) & (F.col("a.id") < F.col("b.id")) & _alike("a.sign", "b.sign"))
-                     .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
-        large = shared.where(F.col("size") > SMALL_NODE)
-        near = _alike("sign", "pick.sign")
-        found.append(large.where(near & (F.col("id") != F.col("pick.id")))
-                     .select(F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b")))
-        # A node whose members all resemble the chosen one is tied together; the others walk on.
-        mixed = large.groupBy("node").agg(F.bool_and(near).alias("alike")).where("not alike").select("node")
-        left = w.stored(large.join(mixed, "node", "left_semi").select("node", "id", "sign"), "open-nodes")
-        if left.isEmpty():
-            break
-        nodes = descend(left.join(sets.select("id", "places"), "id")).select("node", "id", "sign")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionAll(more)
-    return pairs.distinct()
+def shared_nodes(nodes: DataFrame, sets: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Rows (node, id) of nodes with several members, with what comparing them takes.
+
+    ``group`` is the member's component as far as known, ``main`` the node's most
+    frequent one, and ``outside`` the number of members that aren't in it.
+    """
+    several = nodes.groupBy("node").count().where("count > 1").select("node")
+    rows = nodes.join(several, "node", "left_semi").join(sets.select("id", F.struct("n", "bits").alias("sign")), "id")
+    if components is not None:
+        rows = rows.join(components, "id", "left")
+    rows = w.stored(rows.select("node", "id", "sign", (F.coalesce("component", "id") if components is not None else F.col("id")).alias("group")), "tree-nodes")
+    groups = rows.groupBy("node", "group").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "id"), "id", "sign")).alias("pick"))
+    frequent = (groups.groupBy("node").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("size"), F.min("pick").alias("pick"))
+                .select("node", F.col("main.group").alias("main"), (F.col("size") - F.col("main.n")).alias("outside"), "size", "pick").where("outside > 0"))
+    return w.stored(rows.join(frequent, "node"), "shared-nodes")
+
+
+def compare_members(shared: DataFrame) -> DataFrame:
+    """Likely pairs of different components: a < b and ``different``.
+
+    Where few members are outside the main component, each of them meets all
+    members; in other nodes every member meets the same one.
+    """
+    few = shared.where(F.col("outside") <= SMALL_NODE).select("node", "id", "sign", "group", "main")
+    a, b = few.where(F.col("group") != F.col("main")).alias("a"), few.alias("b")
+    once = (F.col("b.group") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
+    met = (a.join(b, (F.col("a.node") == F.col("b.node")) & (F.col("a.group") != F.col("b.group")) & once & _alike("a.sign", "b.sign"))
+           .select(F.col("a.id").alias("x"), F.col("b.id").alias("y"), _different("a.sign", "b.sign").alias("different")))
+    tied = (shared.where((F.col("outside") > SMALL_NODE) & (F.col("id") != F.col("pick.id")) & _alike("sign", "pick.sign"))
+            .select(F.col("id").alias("x"), F.col("pick.id").alias("y"), _different("sign", "pick.sign").alias("different")))
+    return met.unionAll(tied).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "different").distinct()
+
+
+def walk_on(shared: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs from the large nodes and their descendants, now that most copies are connected.
+
+    The members outside a node's main component each meet ``PICKS`` of its members,
+    other ones in every node, and then walk on among themselves. Nodes of up to
+    ``LAST_NODE`` members are compared in full.
+    """
+    pairs = shared.sparkSession.createDataFrame([], "a bigint, b bigint")
+    nodes = shared.where(F.col("outside") > SMALL_NODE).select("node", "id")
+    while not nodes.isEmpty():
+        known = shared_nodes(nodes, sets, components)
+        outside = known.where(F.col("group") != F.col("main"))
+        full = F.col("size") <= LAST_NODE
+        picked = (known.where(~full).groupBy("node", F.pmod(F.xxhash64("node", "id"), F.lit(PICKS)).alias("part"))
+                  .agg(F.min(F.struct(F.xxhash64("id", "node").alias("turn"), "id", "sign", "group")).alias("p")).select("node", "p.id", "p.sign", "p.group"))
+        others = known.where(full).select("node", "id", "sign", "group").unionAll(picked).alias("b")
+        a = outside.alias("a")
+        met = (a.join(others, (F.col("a.node") == F.col("b.node")) & (F.col("a.group") != F.col("b.group")) & _alike("a.sign", "b.sign"))
+               .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
+        pairs = w.stored(pairs.unionAll(met).distinct(), "deeper-pairs")
+        left = outside.where(~full).select("node", "id")
+        nodes = w.stored(descend(left.join(sets.select("id", "places"), "id"), both=False).select("node", "id"), "open-nodes")
+    return pairs
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point every id of a stretch of links to the smallest id it is connected with there."""
+    for batch in batches:
+        parent: dict[int, int] = {}
+
+        def root(x: int, parent: dict[int, int] = parent) -> int:
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = x = parent.setdefault(up, up)
+            return x
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+        rows = [(root(x), x) for x in list(parent)]
+        yield pa.RecordBatch.from_arrays([pa.array([a for a, b in rows if a != b], pa.int64()), pa.array([b for a, b in rows if a != b], pa.int64())], ["a", "b"])
 
 
 def connect(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id: (id, component).
 
-    Every id points to the smallest id it knows of, and takes over what that one
-    points to, until nothing changes; the rounds grow with the logarithm of a
-    group's diameter. Each round leaves at most two rows per link.
+    Links are first shortened within each batch of rows. Then every id takes over the
+    smallest id that it or its neighbours know of, until each points straight to it;
+    the rounds grow with the logarithm of a group's diameter.
     """
-    edges = w.stored(links.select("a", "b"), "links")
+    edges = w.stored(links.select("a", "b").mapInArrow(_local_stars, "a bigint, b bigint"), "links")
     while True:
+        # Done when every id has one parent and no parent has a parent of its own.
+        roles = edges.select("b", F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(edges.select("a", F.lit(0), F.lit(1)).distinct())
+        if roles.groupBy("b").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("up > 1 or up > 0 and down > 0").isEmpty():
+            return edges.select(F.col("b").alias("id"), F.col("a").alias("component"))
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("least").alias("a"), "b")
         own = least.where("least < a").select(F.col("least").alias("a"), F.col("a").alias("b"))
-        starred = larger.unionAll(own).where("a < b").distinct()
+        starred = w.stored(larger.unionAll(own).where("a < b").mapInArrow(_local_stars, "a bigint, b bigint"), "stars")
         parents = starred.groupBy("b").agg(F.min("a").alias("parent"))
-        narrowed = w.stored(
+        edges = w.stored(
             starred.join(parents, "b").select(F.col("parent").alias("a"), F.when(F.col("a") == F.col("parent"), F.col("b")).otherwise(F.col("a")).alias("b"))
             .where("a < b").distinct(), "links")
-        # Done when every id has one parent and no parent has a parent of its own.
-        several = narrowed.groupBy("b").count().where("count > 1")
-        chained = narrowed.join(narrowed.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
-        edges = narrowed
-        if several.isEmpty() and chained.isEmpty():
-            return edges.select(F.col("b").alias("id"), F.col("a").alias("component"))
 
 
 def confirm(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -187,6 +234,13 @@ def confirm(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return (pairs.join(a, "a").join(b, "b").where(common >= SIMILARITY * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
+def still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose members aren't connected yet."""
+    a, b = (components.select(F.col("id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
+    return (pairs.join(a, "a", "left").join(b, "b", "left")
+            .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b"))
+
+
 def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows without their text but with ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -205,20 +259,24 @@ def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
                     .agg(F.min(own_id).alias("own_id"), F.first(F.struct(f"{sign}.n_shingles", f"{sign}.bits", f"{sign}.places")).alias("s"))
                     .select(F.monotonically_increasing_id().alias("id"), "set_key", "own_id", F.col("s.n_shingles").alias("n"), "s.bits", "s.places"),
                     "distinct-sets")
-    pairs = w.stored(find_candidates(sets), "candidate-pairs")
-    wanted = w.stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    nodes = sets.select("id", "places", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(TREES).cast("bigint"))).alias("node"))
+    for _ in range(FIRST_DEPTH):
+        nodes = descend(nodes)
+    shared = shared_nodes(nodes.select("node", "id"), sets, None)
+    pairs = w.stored(compare_members(shared), "candidate-pairs")
+    wanted = w.stored(sets.join(shared.select("id").distinct(), "id", "left_semi")
                       .select("id", "set_key", F.coalesce("own_id", F.lit(0)).alias("own_id")), "candidates")
     texts = documents.select(F.coalesce(own_id, F.lit(0)).alias("own_id"), "text").join(wanted.select("own_id").distinct(), "own_id", "left_semi")
     members = w.stored(texts.select(text_set("text").alias("x")).select("x.*").join(wanted, "set_key").dropDuplicates(["id"])
                        .select("id", F.size("members").cast("bigint").alias("n"), "members"), "candidate-sets")
-    likely = w.stored(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "likely-pairs")
-    links = w.stored(confirm(likely, members), "first-links")
+    likely = pairs.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b")
+    links = w.stored(confirm(w.stored(likely, "likely-pairs"), members), "first-links")
     known = connect(links)
-    a, b = (known.select(F.col("id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    apart = (pairs.join(likely, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
-             .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b"))
-    components = connect(links.unionAll(confirm(w.stored(apart, "open-pairs"), members)))
-    numbered = w.stored(sets.select("id", "set_key", "own_id").join(components, "id", "left")
+    for find in (lambda: pairs.select("a", "b"), lambda: walk_on(shared, sets, known)):
+        apart = w.stored(still_apart(find(), known), "open-pairs")
+        links = w.stored(links.unionAll(confirm(apart, members)), "confirmed-links")
+        known = connect(links)
+    numbered = w.stored(sets.select("id", "set_key", "own_id").join(known, "id", "left")
                         .select("set_key", "own_id", F.coalesce("component", "id").alias("component")), "components")
     smallest = numbered.groupBy("component").agg(F.min("own_id").alias("component_id"))
     labels = w.stored(numbered.join(smallest, "component").select("set_key", "component", "component_id"), "labels")
