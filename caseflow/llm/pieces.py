@@ -35,7 +35,7 @@ from caseflow.sources.tables import read_table
 
 MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_CHARACTERS = 1 << 20
+BATCH_BYTES = 1 << 19
 
 
 def _merges(pieces: dict[str, float], ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -88,7 +88,7 @@ class Encoder:
     """
 
     #: When more units than this are known, they are forgotten and encoded again as needed.
-    MAX_KNOWN = 300_000
+    MAX_KNOWN = 100_000
 
     def __init__(self, model: bytes):
         self.tokenizer = build_tokenizer(model)
@@ -154,20 +154,15 @@ def encode_texts(text: Column, model: bytes, threads: int = 2) -> Column:
     """Ids of each text, their number, whether they decode to the text, and whether the original library agrees."""
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, parts = _encoder(model, threads), []
-        values = [x or "" for x in texts.to_pylist()]
-        at = 0
-        while at < len(values):
-            stop, size = at + 1, len(values[at])
-            while stop < len(values) and size < BATCH_CHARACTERS:
-                size += len(values[stop])
-                stop += 1
-            ids, whole, same = encoder.encode(values[at:stop])
+        encoder, parts, at = _encoder(model, threads), [], 0
+        while at < len(texts):
+            rows = max(1, min(len(texts) - at, BATCH_BYTES * (len(texts) - at) // max(1, texts.slice(at).nbytes)))
+            ids, whole, same = encoder.encode([x or "" for x in texts.slice(at, rows).to_pylist()])
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
             parts.append(pa.StructArray.from_arrays(
                 [w.list_array(np.concatenate(ids), bounds), pa.array(np.diff(bounds), pa.int64()), pa.array(whole), pa.array(same)],
                 ENCODED.names))
-            at = stop
+            at += rows
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
             [("ids", pa.list_(pa.int32())), ("n_tokens", pa.int64()), ("round_trip", pa.bool_()), ("same_as_original", pa.bool_())]))
     return encode(text)

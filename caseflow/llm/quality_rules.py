@@ -46,6 +46,12 @@ _CONTINUES = w.byte_set(*range(0x80, 0xC0))
 _LINE_SPACE = bytes(w.SPACE_BYTES).decode()
 
 
+def count_lines(text: str) -> tuple[int, int]:
+    """Lines with a word, and how many of them repeat an earlier one."""
+    lines = [line for line in text.split("\n") if line.strip(_LINE_SPACE)]
+    return len(lines), len(lines) - len(set(lines))
+
+
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
 def measure_texts(texts: pa.Array) -> pa.Array:
     """Counts of one text: words, symbols, repeated lines, words in repeated windows, capitals."""
@@ -73,9 +79,8 @@ def measure_texts(texts: pa.Array) -> pa.Array:
         })
     columns = {name: np.concatenate([p[name] for p in parts]) if parts else np.zeros(0, np.int64)
                for name in MEASURES if name not in ("n_dup_lines", "n_lines")}
-    lines = [[line for line in (text or "").split("\n") if line.strip(_LINE_SPACE)] for text in texts.to_pylist()]
-    columns["n_lines"] = np.array([len(x) for x in lines], dtype=np.int64)
-    columns["n_dup_lines"] = np.array([len(x) - len(set(x)) for x in lines], dtype=np.int64)
+    lines = np.array([count_lines(text.as_py() or "") for text in texts], dtype=np.int64).reshape(-1, 2)
+    columns["n_lines"], columns["n_dup_lines"] = lines[:, 0], lines[:, 1]
     return pa.StructArray.from_arrays([pa.array(columns[name], pa.int64()) for name in MEASURES], list(MEASURES))
 
 

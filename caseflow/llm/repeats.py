@@ -63,7 +63,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def _power_table(base: int, count: int) -> np.ndarray:
-    return _powers(base, 1 << max(20, (count - 1).bit_length()))
+    return _powers(base, 1 << max(18, (count - 1).bit_length()))
 
 
 class Strings:
@@ -80,11 +80,11 @@ class Strings:
 
 def _parts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """The texts as they are, or a very long one in overlapping parts with their offset: each string lies in one part."""
-    if len(data) <= 4 * w.PIECE_BYTES:
+    if len(data) <= 16 * w.PIECE_BYTES:
         yield data, bounds, 0
         return
-    for offset in range(0, len(data) - LENGTH + 1, w.PIECE_BYTES):
-        part = data[offset:offset + w.PIECE_BYTES + LENGTH - 1]
+    for offset in range(0, len(data) - LENGTH + 1, 8 * w.PIECE_BYTES):
+        part = data[offset:offset + 8 * w.PIECE_BYTES + LENGTH - 1]
         yield part, np.array([0, len(part)]), offset
 
 
@@ -136,10 +136,10 @@ def scan_texts(texts: pa.Array) -> pa.Array:
             found.append((text + rows, anchor - begin, first - begin, last - begin, first - begin, core, reach))
         rows += len(bounds) - 1
     row, *columns = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 7
-    raw = [(text or "").encode() for text in texts.to_pylist()]
+    sizes = [(len(raw), hashlib.sha256(raw).hexdigest()) for raw in ((text.as_py() or "").encode() for text in texts)]
     return pa.StructArray.from_arrays(
-        [pa.array([len(x) for x in raw], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in raw], pa.string()),
-         _group_array(columns, np.searchsorted(row, np.arange(len(raw) + 1)))], SCANNED.names)
+        [pa.array([size for size, _ in sizes], pa.int64()), pa.array([digest for _, digest in sizes], pa.string()),
+         _group_array(columns, np.searchsorted(row, np.arange(len(sizes) + 1)))], SCANNED.names)
 
 
 def split_groups(text: Column, groups: Column, size: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.session import scratch_path
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: Longer words are hashed one at a time rather than eight bytes at a time.
 LONG_WORD = 4096
