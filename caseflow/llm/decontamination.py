@@ -117,6 +117,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     per ``text_key`` with a hit, ``n_hit`` (words inside a benchmark window) and
     ``items`` (ids of the items with such windows).
     """
+    documents = w.in_small_batches(documents)
     windows = w.stored(benchmark_windows(benchmark), "benchmark-windows")
     sizes = sorted(row["size"] for row in windows.select("size").distinct().collect()) or [WINDOW]
     key, scan = w.free_name(documents, "text_key"), w.free_name(documents, "scan")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from caseflow.llm import words as w
 from caseflow.sources.tables import read_table
 
 MARKUP = re.compile(
@@ -215,6 +216,7 @@ def main_text(html: pa.Array) -> pa.Array:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``pages`` with ``html`` replaced by ``text``; an input column named ``text`` gives way."""
+    pages = w.in_small_batches(pages)
     return pages.select(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("html", "text")], main_text("html").alias("text"))
 
 

@@ -248,6 +248,7 @@ def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
     through others, and ``kept`` marks the rows with that id. A row without an id
     counts as a copy like any other, but is never the one to keep beside rows with ids.
     """
+    documents = w.in_small_batches(documents)
     sign = w.free_name(documents, "sign")
     results = {"text", "n_shingles", "set_key", "component_id", "kept"}
     rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in results]

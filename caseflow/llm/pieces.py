@@ -180,6 +180,7 @@ def decode_ids(ids: Column, model: bytes, threads: int = 2) -> Column:
 
 def encode_documents(documents: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
     """``documents`` with the text replaced by its ids and checks; input columns with their names give way."""
+    documents = w.in_small_batches(documents)
     results = {"text", *ENCODED.names}
     rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in results]
     encoded = w.free_name(documents, "encoded")

@@ -171,6 +171,7 @@ def base_failed(measures: str) -> Column:
 
 def score_documents(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every row with its counts, ``base_failed``, ``good_probability`` and ``kept``; the text column is dropped."""
+    documents = w.in_small_batches(documents)
     results = {*MEASURES, "base_failed", "good_probability", "kept", "text"}
     rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in results]
     measures = w.free_name(documents, "measures")
@@ -184,6 +185,7 @@ def score_documents(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``documents`` that pass the base test and are good with at least ``threshold`` probability."""
+    documents = w.in_small_batches(documents)
     measures = w.free_name(documents, "measures")
     measured = documents.withColumn(measures, measure_texts("text"))
     model = fit_rules(documents.select(measure_texts("text").alias(measures)), measures)

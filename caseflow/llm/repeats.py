@@ -215,6 +215,7 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id") -> tuple[DataF
     and ``copied`` (the text occurs again as a whole), and the texts with repeated
     passages that aren't copied: text_key, text, and ``spans``, sorted and apart.
     """
+    documents = w.in_small_batches(documents)
     key, scan = w.free_name(documents, "text_key"), w.free_name(documents, "scan")
     rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("text", *SCANNED.names, "copied")]
     text_key, own_id = F.unhex(F.md5("text")), F.coalesce(F.col(f"`{id_column}`"), F.lit(0))

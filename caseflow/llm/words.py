@@ -9,6 +9,7 @@ pieces of about ``PIECE_BYTES``, so memory follows the longest single text.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,6 +22,9 @@ from caseflow.session import scratch_path
 
 PIECE_BYTES = 1 << 18
 
+#: Limits of one batch of texts on its way to Python.
+BATCH_ROWS, BATCH_BYTES = 500, 8 << 20
+
 #: Longer words are hashed one at a time rather than eight bytes at a time.
 LONG_WORD = 4096
 
@@ -143,6 +147,20 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents`` unchanged, with the session set to hand texts to Python in small batches.
+
+    Spark's own batches of 10,000 rows suit numbers; as many whole texts would fill
+    the memory beside the heap. A smaller setting is left as it is.
+    """
+    conf = documents.sparkSession.conf
+    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        key = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(re.sub(r"\D", "", conf.get(key, "0")) or 0) <= most:
+            conf.set(key, str(most))
+    return documents
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores added until no column of ``df`` has it in any case."""
     taken = {c.lower() for c in df.columns}
