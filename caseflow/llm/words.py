@@ -9,7 +9,6 @@ pieces of about ``PIECE_BYTES``, so memory follows the longest single text.
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -151,13 +150,11 @@ def in_small_batches(documents: DataFrame) -> DataFrame:
     """``documents`` unchanged, with the session set to hand texts to Python in small batches.
 
     Spark's own batches of 10,000 rows suit numbers; as many whole texts would fill
-    the memory beside the heap. A smaller setting is left as it is.
+    the memory beside the heap.
     """
     conf = documents.sparkSession.conf
-    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
-        key = f"spark.sql.execution.arrow.{name}"
-        if not 0 < int(re.sub(r"\D", "", conf.get(key, "0")) or 0) <= most:
-            conf.set(key, str(most))
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return documents
 
 
