@@ -21,7 +21,7 @@ def regression_metrics(pred: DataFrame, actual: str = "actual", predicted: str =
         F.count(F.lit(1)).alias("n"), F.avg(err).alias("mae"), F.sqrt(F.avg((a - p) ** 2)).alias("rmse"),
         F.sum((a - p) ** 2).alias("_ssr"), (F.var_pop(a) * F.count(F.lit(1))).alias("_sst"), F.avg(a).alias("_mean"),
         (100 * F.avg(err / F.greatest(F.abs(a), F.lit(1e-8)))).alias("mape"),
-        *[F.avg((err <= m + 1e-12).cast("double")).alias(name)
+        *[F.avg((err <= m).cast("double")).alias(name)
           for m, name in ((0.01, "within_001"), (0.02, "within_002"), (0.05, "within_005"))])
     return agg.select(
         "n", "mae", "rmse", F.when(F.col("_sst") > 0, 1 - F.col("_ssr") / F.col("_sst")).alias("r2"),
@@ -204,7 +204,7 @@ def risk_roster(pred: DataFrame, key: str = "resident_id", q: float = 0.25) -> D
 def prediction_summary(donors: DataFrame, residents: DataFrame) -> DataFrame:
     """donors: lapse (bool), predicted_giving; residents: predicted_progress, risk_label."""
     d = donors.agg(F.count(F.lit(1)).alias("donors"),
-                   F.coalesce(100.0 * F.count_if(F.col("lapse")) / F.count(F.lit(1)), F.lit(0.0)).alias("lapse_pct"),
+                   F.coalesce(F.try_divide(100.0 * F.count_if(F.col("lapse")), F.count(F.lit(1))), F.lit(0.0)).alias("lapse_pct"),
                    F.coalesce(F.avg("predicted_giving"), F.lit(0.0)).alias("mean_predicted_giving"))
     r = residents.agg(F.count(F.lit(1)).alias("residents"),
                       F.coalesce(F.avg("predicted_progress"), F.lit(0.0)).alias("mean_predicted_progress"),

@@ -73,10 +73,10 @@ def upsert_allocations(allocations: DataFrame, edits: DataFrame, as_of: dt.date)
     new_rows = new_rows.select(
         "allocation_id", "donation_id", F.lit(None).cast("bigint").alias("safehouse_id"), "program_area",
         "amount_allocated", F.lit(as_of).alias("allocation_date"), F.lit(True).alias("inserted"))
-    changed = kept.select(*new_rows.columns).unionByName(new_rows)
+    changed = kept.unionByName(new_rows, allowMissingColumns=True)
     untouched = allocations.join(edits.select("donation_id"), "donation_id", "left_anti")
     snapshot = untouched.unionByName(changed.drop("inserted"), allowMissingColumns=True)
-    return snapshot, changed
+    return snapshot, changed.select(*new_rows.columns)
 
 
 def delete_cascade(supporters: DataFrame, donations: DataFrame, allocations: DataFrame,

@@ -140,13 +140,13 @@ def _scores(pred: DataFrame, task: str) -> DataFrame:
 
 
 def _fold_auc(pred: DataFrame) -> DataFrame:
-    """Mann-Whitney AUC per fold from counts per distinct score (ties count one half)."""
+    """Mann-Whitney AUC per fold from counts per distinct score (ties count one half); NULL where a fold holds one class."""
     counts = pred.groupBy("fold", "p1").agg(F.sum((F.col("label") == 1).cast("long")).alias("pos"),
                                             F.sum((F.col("label") != 1).cast("long")).alias("neg"))
     cum = running_totals(counts, ["fold"], "p1", ["neg"])
     return cum.groupBy("fold").agg(
-        (F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg")))
-         / (F.sum("pos") * F.sum("neg"))).alias("tie"))
+        F.try_divide(F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg"))),
+                     F.sum("pos") * F.sum("neg")).alias("tie"))
 
 
 def _baseline(train: DataFrame, test: DataFrame, task: str) -> float:

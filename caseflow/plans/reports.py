@@ -172,13 +172,13 @@ def outcome_indicators(health: DataFrame, education: DataFrame, residents: DataF
     schooling = education.filter(in_year("record_date", year)).agg(
         (F.avg("attendance_rate") * 100).alias("v"))
     admitted = residents.filter(in_year("date_of_admission", year)).agg(
-        (100.0 * F.count_if(loose_in("case_status", "Reintegration", "Graduated", "Closed"))
-         / F.count(F.lit(1))).alias("livelihood"),
-        (100.0 * F.count_if(loose_in("reintegration_status", "In Progress", "Completed"))
-         / F.count(F.lit(1))).alias("family"),
+        F.try_divide(100.0 * F.count_if(loose_in("case_status", "Reintegration", "Graduated", "Closed")),
+                     F.count(F.lit(1))).alias("livelihood"),
+        F.try_divide(100.0 * F.count_if(loose_in("reintegration_status", "In Progress", "Completed")),
+                     F.count(F.lit(1))).alias("family"),
     )
     legal = incidents.filter(in_year("incident_date", year)).agg(
-        (100.0 * F.count_if(F.coalesce(F.col("resolved"), F.lit(False))) / F.count(F.lit(1))).alias("v"))
+        F.try_divide(100.0 * F.count_if(F.coalesce(F.col("resolved"), F.lit(False))), F.count(F.lit(1))).alias("v"))
     # Four one-row aggregates: the cross joins below are 1 x 1 x 1 x 1.
     one = (wellbeing.select(F.col("v").alias("wellbeing"))
            .crossJoin(schooling.select(F.col("v").alias("schooling")))

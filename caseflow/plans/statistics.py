@@ -277,7 +277,8 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     r = F.when((F.col("n") >= 3) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     out = agg.select("n", r.alias("r"))
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r")))
+    # The p-value function runs on every row, so its input must exist for r = 1 and -1 too.
+    t = F.col("r") * F.sqrt((F.col("n") - 2) / F.greatest(1 - F.col("r") * F.col("r"), F.lit(1e-300)))
     p = F.when(F.col("r").isNull(), F.lit(None)).when(F.abs(F.col("r")) >= 1.0, F.lit(0.0)).otherwise(
         t_two_sided_p(t, (F.col("n") - 2).cast("double")))
     return out.select("n", "r", p.alias("p_value"))

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +53,12 @@ class SnapshotStore:
         return raw.select(F.get_json_object("value", "$.version").alias("version"), "value")
 
     def latest_version(self) -> str | None:
+        """The newest committed version, None before the first commit; other read errors are raised."""
         try:
             row = self.commits().agg(F.max("version").alias("v")).collect()[0]
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return row.v
 
