@@ -10,85 +10,78 @@ regularised incomplete beta and gamma functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 3e-16
-_TINY = 1e-300
-_MAX_ITER = 500
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return h
+PRECISION = 1e-15
+
+
+def continued_fraction(terms: Iterator[tuple[float, float]], scale: float) -> float:
+    """Value of n1 / (d1 + n2 / (d2 + ...)) from its (n, d) pairs.
+
+    Successive convergents are compared until they agree. The number of steps needed
+    grows with the square root of the parameters, for which ``scale`` stands; a
+    fraction that takes far longer raises an error instead of returning a rough value.
+    """
+    over, under = (1.0, 0.0), (0.0, 1.0)
+    value = math.nan
+    for numerator, denominator in islice(terms, 1000 + int(100 * math.sqrt(scale))):
+        over = over[1], denominator * over[1] + numerator * over[0]
+        under = under[1], denominator * under[1] + numerator * under[0]
+        if under[1]:
+            latest = over[1] / under[1]
+            if abs(latest - value) <= PRECISION * abs(latest):
+                return latest
+            value = latest
+            # Only ratios count, so both rows are kept near one.
+            over = over[0] / under[1], latest
+            under = under[0] / under[1], 1.0
+    raise ArithmeticError("continued fraction doesn't converge")
+
+
+def _beta_terms(a: float, b: float, x: float) -> Iterator[tuple[float, float]]:
+    yield 1.0, 1.0
+    for m in count():
+        yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
+        yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1.0
+
+
+def _gamma_terms(a: float, x: float) -> Iterator[tuple[float, float]]:
+    yield 1.0, x + 1 - a
+    for m in count(1):
+        yield m * (a - m), x + 2 * m + 1 - a
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
     """I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1) / (a + b + 2):
+        # The fraction converges fast below the mean only.
+        return 1.0 - regularized_beta(b, a, 1.0 - x) if 1.0 - x > 0.0 else 1.0
+    weight = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(weight) / a * continued_fraction(_beta_terms(a, b, x), a + b)
 
 
 def upper_gamma(a: float, x: float) -> float:
-    """Q(a, x) = 1 - P(a, x), the regularised upper incomplete gamma function."""
+    """Q(a, x), the regularised upper incomplete gamma function."""
     if x <= 0.0:
         return 1.0
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a)))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER + 1):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+    weight = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x > a + 1:
+        return weight * continued_fraction(_gamma_terms(a, x), a + x)
+    # Below the mean the lower function's power series has falling terms throughout.
+    total = term = 1 / a
+    for step in count(1):
+        term *= x / (a + step)
+        total += term
+        if term <= PRECISION * total:
+            return max(0.0, 1.0 - weight * total)
 
 
 def t_two_sided(t: float, dof: float) -> float:

@@ -3,53 +3,34 @@
 A running total over a whole column would normally be a window with no
 partition key, which moves every row into one task. Here the column is first
 reduced to one row per distinct value (so a value held by a third of the rows
-is one row), then split into value-range buckets whose edges come from
-``percentile_approx`` over the distinct values (as many buckets as the
-largest group needs). Each bucket is summed on its own, bucket totals give each bucket's
-offset, and a window *within* each bucket adds the local running total. Every
-step is deterministic, so recomputation after a lost executor gives the same
+is one row), then range-partitioned by group and value. Each range is summed on
+its own, the totals of the ranges before give its offset, and a window *within* each range adds the local running total. The
+ranges are checkpointed, so recomputation after a lost executor gives the same
 answer.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 4096
-
-
-def _auto_buckets(counts: DataFrame, group_cols: Sequence[str]) -> int:
-    """Enough value-range buckets that none holds more than about ``ROWS_PER_BUCKET`` distinct values."""
-    per_group = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m")) if group_cols else \
-        counts.agg(F.count(F.lit(1)).alias("_m"))
-    largest = per_group.agg(F.max("_m")).collect()[0][0] or 0
-    return max(1, min(MAX_BUCKETS, math.ceil(largest / ROWS_PER_BUCKET)))
-
 
 def running_totals(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                   count_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+                   count_cols: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows of the same group with value <= this value.
 
-    ``counts`` must hold one row per (group, value). ``buckets`` defaults to a
-    count sized from the largest group, so each bucket's window stays small.
+    ``counts`` must hold one row per (group, value). ``ranges`` is the number of
+    partitions to sort into; by default the session's number of shuffle partitions.
     """
+    from caseflow.session import checkpoint_dir
+
     group_cols = list(group_cols)
-    if buckets is None:
-        buckets = _auto_buckets(counts, group_cols)
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = counts.groupBy(*group_cols).agg(
-            F.percentile_approx(F.col(value_col).cast("double"), probs, 10 * buckets).alias("_edges"))
-        tagged = (counts.join(edges, group_cols, "inner") if group_cols else counts.crossJoin(edges))
-        tagged = tagged.withColumn(
-            "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value_col).cast("double")))).drop("_edges")
-    else:
-        tagged = counts.withColumn("_bucket", F.lit(0))
+    checkpoint_dir(counts.sparkSession)
+    spread = counts.repartitionByRange(*([ranges] if ranges else []), *group_cols, value_col)
+    # Range limits are drawn from a sample, so the split is stored before it is used twice.
+    tagged = spread.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
     totals = tagged.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in count_cols])
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "_bucket", *[
@@ -88,10 +69,10 @@ def distinct_value_counts(df: DataFrame, group_cols: Sequence[str], value_col: s
 
 
 def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                          probs: Sequence[float], buckets: int | None = None) -> DataFrame:
+                          probs: Sequence[float], ranges: int | None = None) -> DataFrame:
     """Exact interpolated quantiles from a (group, value, c) table; one row per group, ``q_<i>`` per p."""
     group_cols = list(group_cols)
-    cum = running_totals(counts, group_cols, value_col, ["c"], buckets)
+    cum = running_totals(counts, group_cols, value_col, ["c"], ranges)
     sizes = counts.groupBy(*group_cols).agg(F.sum("c").alias("_n"))
     targets = sizes.select(*group_cols, "_n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("qi"), (F.lit(p) * (F.col("_n") - 1)).alias("h"))
@@ -122,13 +103,13 @@ def quantiles_from_counts(counts: DataFrame, group_cols: Sequence[str], value_co
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], buckets: int | None = None) -> DataFrame:
+                    probs: Sequence[float], ranges: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position p x (n - 1), per group.
 
     Returns one row per group with a column ``q_<i>`` per probability (in order).
     """
     counts = distinct_value_counts(df, group_cols, value_col)
-    return quantiles_from_counts(counts, group_cols, value_col, probs, buckets)
+    return quantiles_from_counts(counts, group_cols, value_col, probs, ranges)
 
 
 def moments_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
@@ -147,12 +128,12 @@ def moments_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col:
 
 
 def mid_ranks(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-              buckets: int | None = None) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """Average 1-based rank of each distinct value (ties share the mean of their ranks).
 
     ``counts`` holds one row per (group, value) with its count ``c``.
     """
-    cum = running_totals(counts, group_cols, value_col, ["c"], buckets)
+    cum = running_totals(counts, group_cols, value_col, ["c"], ranges)
     return cum.withColumn("mid_rank", F.col("cum_c") - (F.col("c") - 1) / 2.0)
 
 

@@ -160,11 +160,17 @@ def gift_variability(donations: DataFrame) -> DataFrame:
              .otherwise(F.lit(0.0)).alias("value_cv"), "gift_types")
 
 
-def clean_giving_features(frame: DataFrame) -> DataFrame:
-    """Fill the training table for the giving model: cohort-max recency, zeros, 'Unknown'."""
-    max_recency = frame.agg(F.coalesce(F.max("recency_days"), F.lit(0.0)).alias("_max_recency"))
-    # One-row aggregate: the cross join only adds a column.
-    out = frame.crossJoin(max_recency)
+def clean_giving_features(frame: DataFrame, highest_recency: float | None = None) -> DataFrame:
+    """Fill the giving model's features: highest recency, zeros, 'Unknown'.
+
+    For training the highest recency is that of ``frame``; for scoring it is passed on
+    from the training table, and the target column is left out.
+    """
+    if highest_recency is None:
+        # One-row aggregate: the cross join only adds a column.
+        out = frame.crossJoin(frame.agg(F.coalesce(F.max("recency_days"), F.lit(0.0)).alias("_max_recency")))
+    else:
+        out = frame.withColumn("_max_recency", F.lit(highest_recency))
     return out.select(
         "supporter_id",
         F.coalesce("recency_days", "_max_recency").alias("recency_days"),
@@ -173,7 +179,7 @@ def clean_giving_features(frame: DataFrame) -> DataFrame:
         "is_recurring_donor",
         F.coalesce("donor_tenure_days", F.lit(0.0)).alias("donor_tenure_days"),
         *[clean_category(c, "Unknown").alias(c) for c in GIVING_CATEGORICAL],
-        "total_monetary_value",
+        *(["total_monetary_value"] if highest_recency is None else []),
     )
 
 

@@ -13,6 +13,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -167,15 +168,15 @@ def _predict(model: PipelineModel, df: DataFrame, task: str) -> DataFrame:
     return out
 
 
-def _sized(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
-    """Repartition a training frame to about ``rows_per_partition`` rows per partition.
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """Training rows, dealt by key over a set number of partitions and sorted there.
 
-    Tree ensembles run several small jobs per iteration; on a small frame
-    the task count, not the data, sets their cost, while a large frame keeps
-    one partition per quarter-million rows.
+    Tree ensembles draw their samples per partition, so the number must not depend
+    on the table's size. ``spark.caseflow.trainingPartitions`` sets it; raise it with
+    the cluster (by default 4).
     """
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+    partitions = int(df.sparkSession.conf.get("spark.caseflow.trainingPartitions", "4"))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def cross_validate(spec: ModelSpec, frame: DataFrame, parallelism: int = 8) -> tuple[DataFrame, dict]:
@@ -192,7 +193,7 @@ def cross_validate(spec: ModelSpec, frame: DataFrame, parallelism: int = 8) -> t
         data = assign_folds(data, spec.key, spec.folds, SEED, stratify="label")
     else:
         data = assign_folds(data, spec.key, spec.folds, SEED)
-    data = _sized(data).persist()
+    data = spread_rows(data, spec.key).persist()
     cols = [spec.key, "fold", "label", "prediction"] + (["p1"] if spec.task == "classification" else []) \
         + ([spec.group] if spec.group and spec.group != spec.key else [])
 
@@ -258,7 +259,9 @@ def save_bundle(model: PipelineModel, path: str, spec: ModelSpec, extra: dict |
 def latest_bundle(spark: SparkSession, path: str) -> str | None:
     try:
         v = spark.read.text(f"{path.rstrip('/')}/commits/*").agg(F.max("value")).collect()[0][0]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if v is None else f"{path.rstrip('/')}/versions/{v}"
 
@@ -281,7 +284,7 @@ def train_and_save(spec: ModelSpec, frame: DataFrame, path: str, extra_fn=None)
     """
     board, held_out = cross_validate(spec, frame)
     best = board.filter("selected").collect()[0]["candidate"]
-    data = _sized(_prepare(frame, spec)).persist()
+    data = spread_rows(_prepare(frame, spec), spec.key).persist()
     model = fit_pipeline(spec, best, data)
     extra = {"candidate": best}
     if extra_fn:

@@ -7,7 +7,7 @@ p-values are computed from those reduced rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.distributions import chi2_upper_p, f_upper_p, t_two_sided_p
@@ -268,6 +268,13 @@ def crosstab_tables(frames: dict[str, DataFrame], specs=CROSSTABS) -> DataFrame:
 
 # ---------------------------------------------------------------- correlation
 
+def correlation_p_value(r: Column, n: Column) -> Column:
+    """Two-sided p-value of Pearson's r over n rows."""
+    # The p-value function runs on every row, so its input must exist for r = 1 and -1, and for few rows, too.
+    t = r * F.sqrt(F.greatest(n - 2, F.lit(0)) / F.greatest(1 - r * r, F.lit(1e-300)))
+    return F.when(r.isNull(), F.lit(None)).when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(t_two_sided_p(t, (n - 2).cast("double")))
+
+
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """n, r and a two-sided p-value over rows where both columns are non-NULL."""
     both = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
@@ -276,12 +283,7 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
                    F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
     r = F.when((F.col("n") >= 3) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
-    out = agg.select("n", r.alias("r"))
-    # The p-value function runs on every row, so its input must exist for r = 1 and -1 too.
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / F.greatest(1 - F.col("r") * F.col("r"), F.lit(1e-300)))
-    p = F.when(F.col("r").isNull(), F.lit(None)).when(F.abs(F.col("r")) >= 1.0, F.lit(0.0)).otherwise(
-        t_two_sided_p(t, (F.col("n") - 2).cast("double")))
-    return out.select("n", "r", p.alias("p_value"))
+    return agg.select("n", r.alias("r")).select("n", "r", correlation_p_value(F.col("r"), F.col("n")).alias("p_value"))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str], min_n: int = 2) -> DataFrame:

@@ -9,7 +9,6 @@ committed versions.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +20,7 @@ from caseflow.operators.ranking import exact_quantiles
 from caseflow.plans import features as FT
 from caseflow.plans.models import (ModelSpec, _predict, _prepare, bundle_exists, cross_validate, fit_pipeline,
                                    load_bundle, score, train_and_save)
-from caseflow.session import checkpoint_dir
+from caseflow.session import lasting_path
 from caseflow.sources.tables import Tables, unique_rows
 
 AS_OF = dt.date(2026, 1, 1)
@@ -119,8 +118,7 @@ FRAMES = {"retention": retention_frame, "giving": giving_frame, "engagement": en
 
 
 def model_path(spark: SparkSession, root: str, name: str) -> str:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/models/{tag}/{name}"
+    return lasting_path(spark, root, f"models/{name}")
 
 
 def _trajectory_threshold(held_out: DataFrame) -> dict:
@@ -135,7 +133,13 @@ def retrain(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = Tables(spark, root)
     spec = SPECS[name]
     frame = FRAMES[name](t)
-    extra_fn = _trajectory_threshold if name == "trajectory" else None
+    extra_fn = None
+    if name == "trajectory":
+        extra_fn = _trajectory_threshold
+    elif name == "giving":
+        # Supporters without gifts count as the longest absent, when scored as well.
+        def extra_fn(_held_out: DataFrame) -> dict:
+            return {"highest_recency": frame.agg(F.max("recency_days").cast("double")).collect()[0][0]}
     return train_and_save(spec, frame, model_path(spark, root, name), extra_fn)
 
 
@@ -187,9 +191,10 @@ def score_donors(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
         FT.clean_category("top_program_interest").alias("top_program_interest"))
     ret = score(spark, ensure_model(spark, root, "retention"), ret_in).select(
         "supporter_id", F.col("p1").alias("p_retained"))
-    giv_in = feats.select("supporter_id", *[F.col(c).cast("double").alias(c) for c in FT.GIVING_NUMERIC],
-                          *[FT.clean_category(c).alias(c) for c in FT.GIVING_CATEGORICAL])
-    giv = score(spark, ensure_model(spark, root, "giving"), giv_in).select(
+    giving_model = ensure_model(spark, root, "giving")
+    _, manifest = load_bundle(spark, giving_model)
+    giv_in = FT.clean_giving_features(feats, manifest["highest_recency"])
+    giv = score(spark, giving_model, giv_in).select(
         "supporter_id", F.col("prediction").alias("predicted_giving"))
     return ret.join(giv, "supporter_id").select(
         "supporter_id", "p_retained", (1 - F.col("p_retained")).alias("p_lapsed"),
@@ -292,7 +297,7 @@ def _macro_f1(pred: DataFrame, by: list[str]) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, path: str, frame: DataFrame, repeats: int = 30, seed: int = 42,
-                           buckets: int = 64) -> DataFrame:
+                           rows_per_bucket: int = 50_000) -> DataFrame:
     """Mean and spread of the macro-F1 drop when one raw feature is shuffled.
 
     A shuffle is a cyclic shift of the column's values within random hash
@@ -306,8 +311,7 @@ def permutation_importance(spark: SparkSession, path: str, frame: DataFrame, rep
     base = _prepare(frame, spec).persist()
     key = spec.key
     full = _macro_f1(model.transform(base), []).collect()[0]["macro_f1"]
-    # Keep each shuffle bucket near 50,000 rows whatever the table size.
-    buckets = max(buckets, math.ceil(base.count() / 50_000))
+    buckets = math.ceil(base.count() / rows_per_bucket)
     stacked = None
     for col in spec.numeric + spec.categorical:
         reps = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_rep"))
@@ -365,7 +369,7 @@ def overfit_gap_scores(spark: SparkSession, root: str) -> DataFrame:
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from caseflow.plans.models import _sized, latest_bundle
+    from caseflow.plans.models import latest_bundle, spread_rows
 
     t = Tables(spark, root)
     rows = []
@@ -380,7 +384,7 @@ def overfit_gap_scores(spark: SparkSession, root: str) -> DataFrame:
             per_fold = held.groupBy("candidate", "fold").agg(
                 F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("s"))
         held_scores = {r.candidate: r.s for r in per_fold.groupBy("candidate").agg(F.avg("s").alias("s")).collect()}
-        data = _sized(_prepare(FRAMES[name](t), spec)).persist()
+        data = spread_rows(_prepare(FRAMES[name](t), spec), spec.key).persist()
 
         def in_sample(cand, spec=spec, data=data, metric=metric):
             p = _predict(fit_pipeline(spec, cand, data), data, spec.task)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "caseflow",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
@@ -62,10 +63,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+def lasting_path(spark: SparkSession, root: str, name: str) -> str:
+    """The shared folder that holds ``name`` for the tables under ``root``: the same one on every run."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{name}/{tag}"

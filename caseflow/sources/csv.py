@@ -44,7 +44,8 @@ def coerce_column(c: Column, dtype: T.DataType, required: bool = False) -> Colum
             return F.coalesce(v.isin(TRUE_TOKENS), F.lit(False))
         return F.when(v.isin(TRUE_TOKENS), F.lit(True)).when(v.isin(FALSE_TOKENS), F.lit(False))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        return F.bround(v.try_cast("double"), 0).try_cast(dtype)
+        # A decimal holds every BIGINT exactly; a double doesn't beyond 2^53.
+        return F.bround(v.try_cast("decimal(38,10)"), 0).try_cast(dtype)
     if isinstance(dtype, T.DateType):
         return F.coalesce(F.try_to_date(v, "yyyy-MM-dd"), F.to_date(F.try_to_timestamp(v)))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -93,7 +94,7 @@ def read_inferred_csv(spark: SparkSession, path: str, columns: list[str] | None
 
     One aggregate pass counts, per column, the values that parse as integer,
     double, date and timestamp; each column takes the narrowest type every
-    non-NULL value fits.
+    non-NULL value fits. Whole numbers too long for BIGINT keep their column as text.
     """
     text = read_text_csv(spark, path)
     if columns:
@@ -103,9 +104,10 @@ def read_inferred_csv(spark: SparkSession, path: str, columns: list[str] | None
     checks = []
     for c in clean.columns:
         v = F.col(c)
+        whole = v.rlike(r"^[+-]?\d+$")
         checks += [F.count(v).alias(f"{c}__n"),
-                   F.count(F.when(v.rlike(r"^[+-]?\d+$"), 1)).alias(f"{c}__int"),
-                   F.count(v.try_cast("double")).alias(f"{c}__dbl"),
+                   F.count(F.when(whole, v.try_cast("bigint"))).alias(f"{c}__int"),
+                   F.count(F.when(~whole | v.try_cast("bigint").isNotNull(), v.try_cast("double"))).alias(f"{c}__dbl"),
                    F.count(F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(v, "yyyy-MM-dd")))
                    .alias(f"{c}__date"),
                    F.count(F.try_to_timestamp(v)).alias(f"{c}__ts"),

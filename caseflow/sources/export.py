@@ -31,9 +31,9 @@ def export_json(parts: dict[str, DataFrame], base: str) -> tuple[str, DataFrame]
 
 def export_report_json_job(spark: SparkSession, root: str) -> DataFrame:
     from caseflow.plans.reports import REPORT_YEAR, annual_report
-    from caseflow.session import scratch_path
+    from caseflow.session import lasting_path
     from caseflow.sources.tables import Tables
 
     _, report = export_json(annual_report(Tables(spark, root), REPORT_YEAR),
-                            f"{scratch_path(spark, 'report-export')}/year={REPORT_YEAR}")
+                            f"{lasting_path(spark, root, 'report-export')}/year={REPORT_YEAR}")
     return report.withColumn("rows_read_back", F.col("rows_read_back").cast("bigint"))

@@ -9,10 +9,11 @@ quarantine are committed together as one snapshot version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.session import scratch_path
+from caseflow.session import lasting_path
 from caseflow.sources.snapshots import SnapshotStore
 from caseflow.sources.tables import KEYS, Tables
 
@@ -139,17 +140,17 @@ def load_social_posts(spark: SparkSession, t: Tables, out: str) -> tuple[str, Da
 
 
 def ingest_case_records_job(spark: SparkSession, root: str) -> DataFrame:
-    _, report = load_case_records(spark, Tables(spark, root), scratch_path(spark, "case-load"))
+    _, report = load_case_records(spark, Tables(spark, root), lasting_path(spark, root, "case-load"))
     return report
 
 
 def ingest_donor_records_job(spark: SparkSession, root: str) -> DataFrame:
-    _, report = load_donor_records(spark, Tables(spark, root), scratch_path(spark, "donor-load"))
+    _, report = load_donor_records(spark, Tables(spark, root), lasting_path(spark, root, "donor-load"))
     return report
 
 
 def ingest_social_posts_job(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "post-load")
+    out = lasting_path(spark, root, "post-load")
     version, _ = load_social_posts(spark, Tables(spark, root), out)
     posts = SnapshotStore(spark, out).read("social_media_posts", version)
     return posts.select("post_id", "created_at", "platform", "is_boosted", "engagement_rate", "donation_referrals")
@@ -165,7 +166,9 @@ def dataset_manifest(spark: SparkSession, root: str, expected: list[str]) -> Dat
             df = read_table(spark, root, name)
             part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), F.lit(True).alias("present"), "row_count")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             part = spark.createDataFrame([(name, False, None)], "table_name string, present boolean, row_count bigint")
         rows = part if rows is None else rows.unionByName(part)
     return rows

@@ -6,10 +6,11 @@ store (RocksDB, checkpointed), so a restart resumes exactly where the last
 committed micro-batch ended. No watermark is set, because back-dated gifts
 must count in their own month however late they arrive.
 
-Each micro-batch emits only the keys it changed (update mode); the sink
-upserts those rows into a versioned snapshot table (previous version minus
-the changed keys, plus the new rows) and records the batch id in the commit
-marker, so a batch replayed after a crash is recognised and skipped.
+Each micro-batch emits only the keys it changed (update mode). The sink puts them
+over the rows that the batch before left and commits the result as a new version of
+the table, marked with the stream's id and the batch's number. A batch that is
+replayed after a crash starts from the same earlier version, so it gives the same
+table again. A stream with a new checkpoint counts all gifts anew.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caseflow.session import lasting_path
 from caseflow.sources.snapshots import SnapshotStore
+from caseflow.sources.tables import read_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -57,25 +60,26 @@ def post_attribution_updates(gifts: DataFrame) -> DataFrame:
         F.min("donation_date").alias("first_gift_date"))
 
 
-def _upsert_sink(store: SnapshotStore, table: str, key: str, initial=None, shape=None):
-    """foreachBatch function: upsert changed keys into the snapshot, once per batch id."""
+def _version_before(store: SnapshotStore, stream: str, batch_id: int) -> str | None:
+    """The version that the stream's batch before ``batch_id`` committed last."""
+    if store.latest_version() is None:
+        return None
+    batch = F.get_json_object("value", "$.batch_id").cast("bigint")
+    earlier = store.commits().where((F.get_json_object("value", "$.stream") == stream) & (batch < batch_id))
+    return earlier.agg(F.max_by("version", F.struct(batch, "version"))).collect()[0][0]
+
+
+def _upsert_sink(store: SnapshotStore, table: str, key: str):
+    """foreachBatch function: commit the table with the batch's rows in place of earlier ones."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = store.latest_version()
-        if latest is not None:
-            done = store.commits().filter(F.get_json_object("value", "$.batch_id") == str(batch_id)).limit(1)
-            if done.count() > 0:
-                return
-            previous = store.read(table, latest)
-        else:
-            previous = initial(spark) if initial else None
-        changed = shape(batch) if shape else batch
-        if previous is None:
-            merged = changed
-        else:
-            merged = previous.join(changed.select(key), key, "left_anti").unionByName(changed)
-        store.commit({table: merged}, {"batch_id": str(batch_id)})
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        before = _version_before(store, stream, batch_id)
+        rows = batch.withColumn("_turn", F.lit(1))
+        if before is not None:
+            rows = rows.unionByName(store.read(table, before).withColumn("_turn", F.lit(0)))
+        merged = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*batch.columns), "_turn").alias("_row"))
+        store.commit({table: merged.select("_row.*")}, {"stream": stream, "batch_id": batch_id})
 
     return sink
 
@@ -91,46 +95,35 @@ def run_monthly_giving(spark: SparkSession, source: str, out: str, checkpoint: s
             .trigger(availableNow=True).start())
 
 
-def run_post_attribution(spark: SparkSession, source: str, posts: DataFrame, out: str, checkpoint: str,
+def run_post_attribution(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep one row per known post current; posts without gifts show 0, 0, NULL, false."""
+    """Keep the figures of every referring post current; ``current_attribution`` reads them."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    store = SnapshotStore(spark, out)
-    known = posts.select("post_id").distinct()
-
-    def initial(_spark):
-        return known.select("post_id", F.lit(0).cast("bigint").alias("referred_gifts"),
-                            F.lit(0).cast("decimal(28,2)").alias("referred_value"),
-                            F.lit(None).cast("date").alias("first_gift_date"),
-                            F.lit(False).alias("has_referred_gift"))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.join(known, "post_id", "left_semi").select(
-            "post_id", F.col("referred_gifts").cast("bigint").alias("referred_gifts"), "referred_value",
-            "first_gift_date", (F.col("referred_gifts") > 0).alias("has_referred_gift"))
-
-    if store.latest_version() is None:
-        store.commit({"post_attribution": initial(spark)}, {"batch_id": "initial"})
     updates = post_attribution_updates(gift_stream(spark, source, max_files_per_trigger))
     return (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_upsert_sink(store, "post_attribution", "post_id", initial, shape))
+            .foreachBatch(_upsert_sink(SnapshotStore(spark, out), "post_attribution", "post_id"))
             .trigger(availableNow=True).start())
 
 
+def current_attribution(spark: SparkSession, out: str, posts: DataFrame) -> DataFrame:
+    """One row per known post; posts without gifts show 0, 0, NULL, false."""
+    figures = SnapshotStore(spark, out).read("post_attribution")
+    gifts = F.coalesce("referred_gifts", F.lit(0)).cast("bigint")
+    return posts.select("post_id").distinct().join(figures, "post_id", "left").select(
+        "post_id", gifts.alias("referred_gifts"),
+        F.coalesce("referred_value", F.lit(0)).cast("decimal(28,2)").alias("referred_value"),
+        "first_gift_date", (gifts > 0).alias("has_referred_gift"))
+
+
 def stream_monthly_giving_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the donations table through the monthly totals job and return the final table."""
-    from caseflow.session import scratch_path
-    base = scratch_path(spark, "monthly-giving")
-    q = run_monthly_giving(spark, f"{root.rstrip('/')}/donations.parquet*", f"{base}/out", f"{base}/checkpoint")
-    q.awaitTermination()
+    """Stream new files of the donations table through the monthly totals and return the current table."""
+    base = lasting_path(spark, root, "monthly-giving")
+    run_monthly_giving(spark, f"{root.rstrip('/')}/donations.parquet*", f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return SnapshotStore(spark, f"{base}/out").read("monthly_giving")
 
 
 def stream_post_attribution_job(spark: SparkSession, root: str) -> DataFrame:
-    from caseflow.session import scratch_path
-    from caseflow.sources.tables import read_table
-    base = scratch_path(spark, "post-attribution")
-    q = run_post_attribution(spark, f"{root.rstrip('/')}/donations.parquet*",
-                             read_table(spark, root, "social_media_posts"), f"{base}/out", f"{base}/checkpoint")
-    q.awaitTermination()
-    return SnapshotStore(spark, f"{base}/out").read("post_attribution")
+    """Stream new files of the donations table through the attribution and return every post's figures."""
+    base = lasting_path(spark, root, "post-attribution")
+    run_post_attribution(spark, f"{root.rstrip('/')}/donations.parquet*", f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return current_attribution(spark, f"{base}/out", read_table(spark, root, "social_media_posts"))

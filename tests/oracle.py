@@ -14,7 +14,7 @@ from caseflow.sources.tables import DOMAIN_TABLES
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in DOMAIN_TABLES:
+    for name in (*DOMAIN_TABLES, "safehouse_monthly_metrics"):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -47,7 +47,7 @@ def test_exact_quantiles_equal_numpy_with_heavy_ties(spark):
     vals = [5.0] * 400 + [rng.uniform(0, 100) for _ in range(800)]
     groups = [("a" if i % 3 else "b", v) for i, v in enumerate(vals)]
     df = spark.createDataFrame(groups, "g string, v double").repartition(7)
-    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.75], buckets=8).collect()}
+    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.75], ranges=8).collect()}
     for g in ("a", "b"):
         arr = np.array([v for k, v in groups if k == g])
         want = np.quantile(arr, [0.1, 0.5, 0.75])
@@ -57,7 +57,7 @@ def test_exact_quantiles_equal_numpy_with_heavy_ties(spark):
 def test_mid_ranks_match_average_ranks(spark):
     vals = [3.0, 1.0, 3.0, 2.0, 3.0, 7.0, 1.0]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = {r.v: r.mid_rank for r in mid_ranks(value_counts_of(df, [], "v"), [], "v", buckets=3).collect()}
+    got = {r.v: r.mid_rank for r in mid_ranks(value_counts_of(df, [], "v"), [], "v", ranges=3).collect()}
     assert got == {1.0: 1.5, 2.0: 3.0, 3.0: 5.0, 7.0: 7.0}
 
 
@@ -167,8 +167,8 @@ def test_running_totals_agree_for_any_bucket_count(spark):
     rng = random.Random(11)
     rows = [(g, float(v), rng.randint(1, 5)) for g in ("a", "b") for v in rng.sample(range(5000), 900)]
     counts = spark.createDataFrame(rows, "g string, v double, c long")
-    one = {(r.g, r.v): r.cum_c for r in running_totals(counts, ["g"], "v", ["c"], buckets=1).collect()}
-    many = {(r.g, r.v): r.cum_c for r in running_totals(counts, ["g"], "v", ["c"], buckets=37).collect()}
+    one = {(r.g, r.v): r.cum_c for r in running_totals(counts, ["g"], "v", ["c"], ranges=1).collect()}
+    many = {(r.g, r.v): r.cum_c for r in running_totals(counts, ["g"], "v", ["c"], ranges=37).collect()}
     assert one == many
     for g in ("a", "b"):
         acc = 0
