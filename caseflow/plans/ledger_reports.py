@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.text import ws_trim
 from caseflow.plans.views import caseload_profiles, contribution_ledger, supporter_directory
 from caseflow.sources.tables import Tables
 
@@ -82,3 +83,68 @@ def allocation_shares_job(spark: SparkSession, root: str) -> DataFrame:
 def supporter_totals_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return supporter_totals(_ledger(t), t.supporters)
+
+
+def donor_cohorts(donations: DataFrame) -> DataFrame:
+    """For donors by quarter of their first gift: how many give in each later quarter, and how much."""
+    quarter = F.trunc("donation_date", "quarter")
+    gifts = (donations.where(F.col("supporter_id").isNotNull() & quarter.isNotNull())
+             .groupBy("supporter_id", quarter.alias("quarter")).agg(F.sum("amount").alias("given")))
+    firsts = gifts.groupBy("supporter_id").agg(F.min("quarter").alias("cohort"))
+    active = gifts.join(firsts, "supporter_id").groupBy("cohort", "quarter").agg(
+        F.count("*").alias("active_donors"), F.sum("given").alias("given"))
+    # The latest quarter is a one-row aggregate, so this cross join adds one column.
+    grid = firsts.groupBy("cohort").agg(F.count("*").alias("donors")).crossJoin(gifts.agg(F.max("quarter").alias("latest"))).select(
+        "cohort", "donors", F.explode(F.sequence("cohort", "latest", F.expr("interval 3 months"))).alias("quarter"))
+    givers = F.coalesce("active_donors", F.lit(0)).cast("bigint")
+    return grid.join(active, ["cohort", "quarter"], "left").select(
+        "cohort", "quarter", "donors", givers.alias("active_donors"), (givers / F.col("donors")).alias("retention"),
+        F.coalesce("given", F.lit(0)).cast("decimal(28,2)").alias("total_given"))
+
+
+DONOR_COHORTS_SQL = """
+WITH g AS (SELECT supporter_id, date_trunc('quarter', donation_date)::DATE AS q, amount FROM donations
+           WHERE supporter_id IS NOT NULL AND donation_date IS NOT NULL),
+f AS (SELECT supporter_id, min(q) AS cohort FROM g GROUP BY 1),
+s AS (SELECT cohort, count(*) AS donors FROM f GROUP BY 1),
+c AS (SELECT cohort, donors, unnest(generate_series(cohort::TIMESTAMP, (SELECT max(q) FROM g)::TIMESTAMP, INTERVAL 3 MONTH))::DATE AS quarter FROM s)
+SELECT c.cohort, c.quarter, c.donors, count(DISTINCT x.supporter_id) AS active_donors,
+       count(DISTINCT x.supporter_id) / c.donors AS retention, coalesce(sum(x.amount), 0)::DECIMAL(28,2) AS total_given
+FROM c LEFT JOIN (SELECT * FROM g JOIN f USING (supporter_id)) x ON x.cohort = c.cohort AND x.q = c.quarter GROUP BY 1, 2, 3
+"""
+
+
+def reintegration_cost(t: Tables) -> DataFrame:
+    """Monetary gifts allocated per completed reintegration, for each safehouse and (NULL) for all."""
+    gifts = t.donations.where(F.lower(ws_trim("donation_type")) == "monetary").select("donation_id")
+    money = (t.donation_allocations.join(gifts, "donation_id", "left_semi").groupBy("safehouse_id")
+             .agg(F.sum("amount_allocated").alias("allocated")))
+    done = (t.residents.where(F.lower(ws_trim("reintegration_status")) == "completed").groupBy("safehouse_id")
+            .agg(F.count("*").alias("completed")))
+    rows = t.safehouses.select("safehouse_id").join(money, "safehouse_id", "left").join(done, "safehouse_id", "left")
+    totals = rows.rollup("safehouse_id").agg(
+        F.coalesce(F.sum("allocated"), F.lit(0)).cast("decimal(28,2)").alias("allocated"),
+        F.coalesce(F.sum("completed"), F.lit(0)).cast("bigint").alias("completed"))
+    return totals.withColumn("cost", F.try_divide(F.col("allocated").cast("double"), F.col("completed")))
+
+
+REINTEGRATION_COST_SQL = """
+WITH r AS (
+  SELECT s.safehouse_id,
+    (SELECT coalesce(sum(amount_allocated), 0) FROM donation_allocations a WHERE a.safehouse_id = s.safehouse_id AND donation_id IN
+       (SELECT donation_id FROM donations WHERE lower(regexp_replace(donation_type, '^\\s+|\\s+$', '', 'g')) = 'monetary')) AS allocated,
+    (SELECT count(*) FROM residents x WHERE x.safehouse_id = s.safehouse_id
+       AND lower(regexp_replace(reintegration_status, '^\\s+|\\s+$', '', 'g')) = 'completed') AS completed
+  FROM safehouses s)
+SELECT safehouse_id, sum(allocated)::DECIMAL(28,2) AS allocated, sum(completed)::BIGINT AS completed,
+       sum(allocated)::DOUBLE / nullif(sum(completed), 0) AS cost
+FROM r GROUP BY ROLLUP (safehouse_id)
+"""
+
+
+def donor_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    return donor_cohorts(Tables(spark, root).donations)
+
+
+def reintegration_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    return reintegration_cost(Tables(spark, root))
