@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import is_ws_blank, ws_trim
 from caseflow.operators.edge import edge_record
 from caseflow.operators.ranking import number_rows
+from caseflow.session import checkpoint_dir, lasting_path
+from caseflow.sources.snapshots import SnapshotStore
+from caseflow.sources.tables import Tables
 
 
 def _max_key(df: DataFrame, key: str) -> DataFrame:
@@ -91,6 +94,62 @@ def delete_cascade(supporters: DataFrame, donations: DataFrame, allocations: Dat
     }
 
 
+#: Tables whose rows belong to a resident.
+RESIDENT_TABLES = ("education_records", "health_wellbeing_records", "process_recordings", "home_visitations",
+                   "incident_reports", "intervention_plans")
+
+
+def delete_residents(tables: dict[str, DataFrame], resident_keys: DataFrame) -> dict[str, DataFrame]:
+    """``tables`` (residents and the tables of their records) without the listed residents' rows."""
+    keys = resident_keys.select("resident_id").distinct()
+    return {name: df.join(keys, "resident_id", "left_anti").select(*df.columns) for name, df in tables.items()}
+
+
+def double_gifts(donations: DataFrame) -> DataFrame:
+    """Gifts equal to an earlier one in all but their id: (donation_id, kept_donation_id). NULLs are equal."""
+    rest = [c for c in donations.columns if c != "donation_id"]
+    groups = donations.groupBy(*[F.col(c).alias(f"_{c}") for c in rest]).agg(
+        F.min("donation_id").alias("kept_donation_id"), F.max("donation_id").alias("_last")).where("kept_donation_id < _last")
+    equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rest]
+    return (donations.join(groups, equal).where(F.col("donation_id") > F.col("kept_donation_id"))
+            .select("donation_id", "kept_donation_id").distinct())
+
+
+def remove_gifts(donations: DataFrame, allocations: DataFrame, gift_keys: DataFrame) -> dict[str, DataFrame]:
+    """Both tables without the listed gifts and their allocations."""
+    keys = gift_keys.select("donation_id").distinct()
+    return {name: df.join(keys, "donation_id", "left_anti").select(*df.columns)
+            for name, df in (("donations", donations), ("donation_allocations", allocations))}
+
+
+def remove_double_gifts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delete gifts that were submitted twice with their allocations; one row per deleted gift."""
+    t = Tables(spark, root)
+    checkpoint_dir(spark)
+    doubles = double_gifts(t.donations).checkpoint()
+    SnapshotStore(spark, lasting_path(spark, root, "single-gifts")).commit(remove_gifts(t.donations, t.donation_allocations, doubles))
+    lost = (t.donation_allocations.join(doubles, "donation_id", "left_semi").groupBy("donation_id")
+            .agg(F.count("*").alias("allocations_deleted")))
+    return doubles.join(lost, "donation_id", "left").select(
+        "donation_id", "kept_donation_id", F.coalesce("allocations_deleted", F.lit(0)).cast("bigint").alias("allocations_deleted"))
+
+
+INTAKE_FIELDS = ("full_name", "date_of_birth", "case_status", "case_category", "risk_level", "admission_date", "safehouse_id",
+                 "assigned_social_worker")
+
+
+def validate_resident_intake(forms: DataFrame, safehouses: DataFrame) -> DataFrame:
+    """Add ``error``, the first fault of each intake form (text fields), NULL when it can be stored."""
+    house = ws_trim("safehouse_id").try_cast("bigint")
+    known = safehouses.select(F.col("safehouse_id").alias("_known")).distinct()
+    faults = [(is_ws_blank(c), f"{c} is required.") for c in INTAKE_FIELDS]
+    faults += [(~F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}$") | F.try_to_date(c, "yyyy-MM-dd").isNull(), f"{c} is not a date (yyyy-MM-dd).")
+               for c in ("date_of_birth", "admission_date")]
+    faults += [(house.isNull(), "safehouse_id is not a number."), (F.col("_known").isNull(), "safehouse_id does not exist.")]
+    first = F.coalesce(*[F.when(fault, F.lit(message)) for fault, message in faults])
+    return forms.join(known, house == F.col("_known"), "left").withColumn("error", first).drop("_known")
+
+
 def normalized_email(c: str = "email") -> Column:
     """Trimmed, lower-cased email; NULL when blank."""
     e = F.lower(ws_trim(c))

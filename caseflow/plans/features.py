@@ -355,6 +355,32 @@ def resident_features(t: Tables, as_of: dt.date) -> DataFrame:
 
 # ---------------------------------------------------------------- check-ins
 
+def checkin_attendance_history(education: DataFrame) -> DataFrame:
+    """Per check-in pair, the resident's mean attendance up to and including that day.
+
+    Records are summed per resident and day first, so the window holds one row per day.
+    """
+    pairs = education_checkin_pairs(education).select("resident_id", "record_date", "education_record_id")
+    days = (unique_rows(education, "education_records").where("progress_percent is not null and record_date is not null")
+            .groupBy("resident_id", "record_date").agg(F.sum("attendance_rate").alias("total"), F.count("attendance_rate").alias("n")))
+    so_far = Window.partitionBy("resident_id").orderBy("record_date")
+    means = days.select("resident_id", "record_date", F.try_divide(F.sum("total").over(so_far), F.sum("n").over(so_far)).alias("windowed_attendance_rate"))
+    return pairs.join(means, ["resident_id", "record_date"]).select("education_record_id", "windowed_attendance_rate")
+
+
+CHECKIN_ATTENDANCE_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT ON (education_record_id) * FROM education_records
+           WHERE progress_percent IS NOT NULL AND record_date IS NOT NULL AND resident_id IS NOT NULL)
+SELECT education_record_id,
+       avg(attendance_rate) OVER (PARTITION BY resident_id ORDER BY record_date RANGE UNBOUNDED PRECEDING) AS windowed_attendance_rate
+FROM e QUALIFY lead(education_record_id) OVER (PARTITION BY resident_id ORDER BY record_date, education_record_id) IS NOT NULL
+"""
+
+
+def checkin_attendance_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return checkin_attendance_history(Tables(spark, root).education_records)
+
+
 def education_checkin_pairs(education: DataFrame) -> DataFrame:
     """Consecutive check-ins per resident; each row's target is the next check-in's progress.
 
