@@ -8,7 +8,8 @@ too, and so do headings beside that path. An enclosing ``<article>`` or ``<main>
 
 Elements that are never part of an article (menus, page headers and footers,
 sidebars, notices, adverts, forms, scripts, reader comments) are left out before
-densities are computed, by their tag or by a word in their class, id or role.
+densities are computed, by their tag or by a word in their class, id or role. Such
+a word, or a form, doesn't count where the element encloses the article itself.
 
 Defined cases: a NULL or empty page gives an empty text; unclosed, misnested and
 unknown tags are closed by their surroundings; a page without markup is its own
@@ -39,14 +40,15 @@ LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Their content isn't markup; it ends at their own closing tag.
-RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
+RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes svg".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 #: An opening tag of the key ends an open element of the value, unless one of BARRIERS lies between.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
+        "option": {"option"}}
 BARRIERS = frozenset("ul ol dl table body article section div main aside".split())
 
-NEVER_ARTICLE = frozenset("head nav footer aside form button select option menu dialog svg object canvas audio video".split()) | RAW
+NEVER_ARTICLE = frozenset("head nav footer aside button select option menu dialog object canvas audio video".split()) | RAW
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert "
     "popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination footer comment comments disqus "
@@ -55,35 +57,39 @@ NOISE_WORDS = frozenset(
 HOLDS_ARTICLE = frozenset(("html", "body", "article", "main"))
 
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in NEVER_ARTICLE or tag == "header" and not in_article:
-        return True
+def _is_surrounding(tag: str, in_article: bool) -> bool:
+    return tag in NEVER_ARTICLE or tag == "header" and not in_article
+
+
+def _is_labelled(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a form, or a label that surroundings have; elements around the article can have one too."""
     if tag in HOLDS_ARTICLE or "=" not in attributes:
-        return False
+        return tag == "form"
     words = {word.lower() for label in LABELS.findall(attributes) for word in LABEL_WORD.findall(label)}
-    return bool(words & NOISE_WORDS) or "header" in words and not in_article
+    return tag == "form" or bool(words & NOISE_WORDS) or "header" in words and not in_article
 
 
 class Page:
     """Elements in page order as parallel lists, and the text pieces between them.
 
     ``pieces`` holds texts and, for every start or end of a block, None; element i
-    spans ``pieces[begin[i]:end[i]]``.
+    spans ``pieces[begin[i]:end[i]]``. ``left_out`` marks elements in surroundings
+    by their tag, ``labelled`` those that a label makes likely surroundings.
     """
 
     def __init__(self, html: str):
         self.tag, self.parent, self.begin, self.end = ["#root"], [0], [0], [0]
         self.chars, self.link_chars = [0], [0]
+        self.left_out, self.labelled = [False], [False]
         self.pieces: list[str | None] = []
         self._read(html)
 
     def _read(self, html: str) -> None:
-        stack, skipped, links, at = [0], 0, 0, 0
-        skipped_tag, articles = "", 0
+        stack, links, articles, at = [0], 0, 0, 0
         while True:
             found = MARKUP.search(html, at)
             text = html[at:found.start() if found else len(html)]
-            if text and not skipped:
+            if text:
                 text = unescape(text) if "&" in text else text
                 self.pieces.append(text)
                 length = len("".join(text.split()))
@@ -96,9 +102,7 @@ class Page:
             if not tag:
                 continue
             if found["closes"]:
-                if skipped:
-                    skipped -= tag == skipped_tag
-                elif any(self.tag[i] == tag for i in stack):
+                if any(self.tag[i] == tag for i in stack):
                     while True:
                         last = self._close(stack)
                         links -= last == "a"
@@ -110,13 +114,10 @@ class Page:
                 close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
                 at = close.end() if close else len(html)
                 continue
-            if skipped:
-                skipped += tag == skipped_tag and tag not in VOID
-                continue
             if tag in VOID:
                 self.pieces.append(None if tag == "hr" else " ")
                 continue
-            ends = ENDS.get(tag, set()) if tag in INLINE or tag in ENDS else {"p"}
+            ends = {"head"} | (ENDS.get(tag, set()) if tag in INLINE or tag in ENDS else {"p"})
             for depth in range(len(stack) - 1, 0, -1):
                 name = self.tag[stack[depth]]
                 if name in ends:
@@ -125,14 +126,12 @@ class Page:
                     break
                 if name in BARRIERS:
                     break
-            if _is_noise(tag, found["attributes"], articles > 0):
-                self.pieces.append(None if tag not in INLINE else " ")
-                skipped, skipped_tag = 1, tag
-                continue
             if tag not in INLINE:
                 self.pieces.append(None)
             for column, value in ((self.tag, tag), (self.parent, stack[-1]), (self.begin, len(self.pieces)),
-                                  (self.end, 0), (self.chars, 0), (self.link_chars, 0)):
+                                  (self.end, 0), (self.chars, 0), (self.link_chars, 0),
+                                  (self.left_out, self.left_out[stack[-1]] or _is_surrounding(tag, articles > 0)),
+                                  (self.labelled, _is_labelled(tag, found["attributes"], articles > 0))):
                 column.append(value)
             stack.append(len(self.tag) - 1)
             links += tag == "a"
@@ -147,6 +146,35 @@ class Page:
             self.pieces.append(None)
         return self.tag[element]
 
+    def leave_out(self) -> None:
+        """Take surroundings out of the page, once it is known which labelled elements enclose the article."""
+        if any(self.labelled):
+            self._judge_labels()
+        for i, out in enumerate(self.left_out):
+            if out and not self.left_out[self.parent[i]]:
+                self.pieces[self.begin[i]:self.end[i]] = [" " if self.tag[i] in INLINE else None] * (self.end[i] - self.begin[i])
+
+    def _judge_labels(self) -> None:
+        n = len(self.tag)
+        chars, link_chars, holds = self.chars[:], self.link_chars[:], [tag in ("article", "main") for tag in self.tag]
+        inside = [False] * n
+        for i in range(1, n):
+            inside[i] = self.labelled[i] or inside[self.parent[i]]
+        elsewhere = any(holds[i] and not inside[i] and not self.left_out[i] for i in range(n))
+        for i in range(n - 1, 0, -1):
+            if not self.left_out[i]:
+                chars[self.parent[i]] += chars[i]
+                link_chars[self.parent[i]] += link_chars[i]
+                holds[self.parent[i]] |= holds[i]
+        around, at = set(), _densest(self, _densities(self))
+        while at:
+            around.add(at)
+            at = self.parent[at]
+        for i in range(1, n):
+            large = i in around or 2 * chars[i] >= chars[0]
+            article = holds[i] and (large or not elsewhere) or large and not elsewhere and not any(holds) and 2 * link_chars[i] < chars[i]
+            self.left_out[i] = self.left_out[i] or self.left_out[self.parent[i]] or self.labelled[i] and not article
+
 
 def _densities(page: Page) -> list[float]:
     """Characters per tag of every element, times the logarithm of how little of it is links."""
@@ -155,6 +183,9 @@ def _densities(page: Page) -> list[float]:
     tags, link_tags = [0] * n, [int(tag == "a") for tag in page.tag]
     for i in range(n - 1, 0, -1):
         up = page.parent[i]
+        if page.left_out[i]:
+            chars[i] = 0
+            continue
         chars[up] += chars[i]
         link_chars[up] += link_chars[i]
         tags[up] += tags[i] + 1
@@ -168,12 +199,17 @@ def _densities(page: Page) -> list[float]:
     return found
 
 
-def _article_spans(page: Page) -> list[tuple[int, int]]:
-    density = _densities(page)
+def _densest(page: Page, density: list[float]) -> int:
+    """The element whose children have the largest sum of densities."""
     sums = [0.0] * len(density)
     for i in range(1, len(density)):
         sums[page.parent[i]] += density[i]
-    best = max(range(len(sums)), key=sums.__getitem__)
+    return max(range(len(sums)), key=sums.__getitem__)
+
+
+def _article_spans(page: Page) -> list[tuple[int, int]]:
+    density = _densities(page)
+    best = _densest(page, density)
     path = [best]
     while path[-1]:
         path.append(page.parent[path[-1]])
@@ -184,7 +220,7 @@ def _article_spans(page: Page) -> list[tuple[int, int]]:
     spans, covered = [], 0
     inside = set(path)
     for i in range(len(density)):
-        if page.begin[i] < covered or i in inside and i != best:
+        if page.left_out[i] or page.begin[i] < covered or i in inside and i != best:
             continue
         heads = page.tag[i] in ("h1", "h2") and page.parent[i] in inside
         if i == best or heads or density[i] >= threshold and page.tag[i] not in INLINE:
@@ -195,6 +231,7 @@ def _article_spans(page: Page) -> list[tuple[int, int]]:
 
 def extract_main_text(html: str | None) -> str:
     page = Page(html or "")
+    page.leave_out()
     blocks = []
     for begin, end in _article_spans(page):
         block: list[str] = []

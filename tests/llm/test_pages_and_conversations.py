@@ -18,6 +18,30 @@ def test_main_text(html, text):
     assert extract_main_text(html) == text
 
 
+LONG = "A sentence of the article that is long enough to count as text."
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article><div class=sidebar>Side</div></div>",
+    "<div id=page class=with-comments><div>{}</div><div id=comments><p>Nice!</div></div>",
+    "<form id=all><div class=text>{}</div><div class=menu><a href=x>Menu</a></div></form>",
+    "<article>{}</article><div id=comments><p>" + LONG * 9 + "</div>"])
+def test_labels_around_the_article(page):
+    assert extract_main_text(page.format(f"<p>{LONG}</p><p>{LONG}</p>")) == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("page", [
+    "<article><p class=notice>Note<p>{}</article>", "<main><ul><li class=ad>Buy<li>{}</ul></main>",
+    "<div><div><p class=notice>Note</div><p>{}</div>", "<head><title>x</title><p>{}"])
+def test_surroundings_without_end_tag(page):
+    assert extract_main_text(page.format(LONG)) == LONG
+
+
+def test_page_without_article_element():
+    page = f"<body><div class=top><a href=a>One</a> <a href=b>Two</a></div><div><p>{LONG}</p><p>{LONG}</p></div><div><a href=c>Three</a></div></body>"
+    assert extract_main_text(page) == f"{LONG}\n{LONG}"
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x</p>", "old"), (None, None, None, None)], "page_id bigint, url string, html string, text string")
     assert sorted(map(tuple, extract_pages(pages).collect()), key=repr) == [(1, "u", "x"), (None, None, "")]
