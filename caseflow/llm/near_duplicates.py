@@ -7,17 +7,17 @@ and a text moves on to the child named by its own minwise value there. Two texts
 meet at a child as often as their sets are similar; a node chooses
 ``1 / SIMILARITY`` places on average, so that pairs at the threshold keep a steady
 chance to stay together. Small nodes compare all their texts; larger ones compare
-each text with one of their members, and walk on as long as they hold many texts
-that aren't connected. ``TREES`` independent trees repeat this until hardly any
+each text with a few of their members, and all their texts walk on as long as many
+of them aren't connected. ``TREES`` independent trees repeat this until hardly any
 pair is missed.
 
 Candidates are confirmed on the full sets, in three steps. First every text is
 checked against its likeliest partner, which ties most groups of copies together.
 Then only candidates between texts that aren't yet connected are left, and at last
-those from what remains of the large nodes.
+those from what remains of the large nodes, level by level.
 
 Equal sets are handled as one. A group of any size is never held in one task, and
-nothing of it is dropped: a large node yields one candidate per text.
+nothing of it is dropped: its texts stay partners for those that aren't in it.
 
 Defined cases: words are runs without white space, A-Z compare as a-z; a text with
 fewer than ``SHINGLE`` words is one sequence; NULL and texts without words have an
@@ -48,7 +48,7 @@ LAST_NODE = 128
 PICKS = 16
 
 #: Of PLACES one-bit signatures, a pair at the threshold differs in 16 on average (deviation 3.7).
-MOST_DIFFERENT_BITS = 30
+MOST_DIFFERENT_BITS = 36
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, size=(2, PLACES), dtype=np.uint64) | np.uint64(1)
 
@@ -107,13 +107,13 @@ def text_set(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([*map(_members, shingle_sets(texts)), _members([])])
 
 
-def descend(nodes: DataFrame, both: bool = True) -> DataFrame:
+def descend(nodes: DataFrame) -> DataFrame:
     """From rows (node, places, ...) to one row per chosen place: the child's name replaces ``node``."""
     def child(turn: int) -> Column:
         place = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(PLACES)).cast("int")
         return F.xxhash64("node", F.lit(turn), F.get("places", place))
     # the second place is chosen by 1 / SIMILARITY - 1 of the nodes
-    second = F.lit(both) & (F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1000)) < 1000 * (1 / SIMILARITY - 1))
+    second = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1000)) < 1000 * (1 / SIMILARITY - 1)
     children = F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))
     return nodes.select(F.explode(children).alias("node"), *[c for c in nodes.columns if c != "node"])
 
@@ -161,29 +161,24 @@ def compare_members(shared: DataFrame) -> DataFrame:
     return met.unionAll(tied).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "different").distinct()
 
 
-def walk_on(shared: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs from the large nodes and their descendants, now that most copies are connected.
+def walk_on(nodes: DataFrame, sets: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs from one level of large nodes, and the nodes (node, id) of the next level.
 
-    The members outside a node's main component each meet ``PICKS`` of its members,
-    other ones in every node, and then walk on among themselves. Nodes of up to
-    ``LAST_NODE`` members are compared in full.
+    Nodes of up to ``LAST_NODE`` members, or with few outside the main component,
+    compare the members outside it with all members. In other nodes these meet
+    ``PICKS`` members, which ties most groups together, and then every member walks
+    on: those of the main component are partners for the others further down.
     """
-    pairs = shared.sparkSession.createDataFrame([], "a bigint, b bigint")
-    nodes = shared.where(F.col("outside") > SMALL_NODE).select("node", "id")
-    while not nodes.isEmpty():
-        known = shared_nodes(nodes, sets, components)
-        outside = known.where(F.col("group") != F.col("main"))
-        full = F.col("size") <= LAST_NODE
-        picked = (known.where(~full).groupBy("node", F.pmod(F.xxhash64("node", "id"), F.lit(PICKS)).alias("part"))
-                  .agg(F.min(F.struct(F.xxhash64("id", "node").alias("turn"), "id", "sign", "group")).alias("p")).select("node", "p.id", "p.sign", "p.group"))
-        others = known.where(full).select("node", "id", "sign", "group").unionAll(picked).alias("b")
-        a = outside.alias("a")
-        met = (a.join(others, (F.col("a.node") == F.col("b.node")) & (F.col("a.group") != F.col("b.group")) & _alike("a.sign", "b.sign"))
-               .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
-        pairs = w.stored(pairs.unionAll(met).distinct(), "deeper-pairs")
-        left = outside.where(~full).select("node", "id")
-        nodes = w.stored(descend(left.join(sets.select("id", "places"), "id"), both=False).select("node", "id"), "open-nodes")
-    return pairs
+    known = shared_nodes(nodes, sets, components)
+    full = (F.col("size") <= LAST_NODE) | (F.col("outside") <= SMALL_NODE)
+    picked = (known.where(~full).groupBy("node", F.pmod(F.xxhash64("node", "id"), F.lit(PICKS)).alias("part"))
+              .agg(F.min(F.struct(F.xxhash64("id", "node").alias("turn"), "id", "sign", "group")).alias("p")).select("node", "p.id", "p.sign", "p.group"))
+    a = known.where(F.col("group") != F.col("main")).alias("a")
+    b = known.where(full).select("node", "id", "sign", "group").unionAll(picked).alias("b")
+    met = (a.join(b, (F.col("a.node") == F.col("b.node")) & (F.col("a.group") != F.col("b.group")) & _alike("a.sign", "b.sign"))
+           .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
+    left = known.where(~full).select("node", "id").join(sets.select("id", "places"), "id")
+    return met.distinct(), w.stored(descend(left).select("node", "id"), "open-nodes")
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,13 +265,21 @@ def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
     texts = documents.select(F.coalesce(own_id, F.lit(0)).alias("own_id"), "text").join(wanted.select("own_id").distinct(), "own_id", "left_semi")
     members = w.stored(texts.select(text_set("text").alias("x")).select("x.*").join(wanted, "set_key").dropDuplicates(["id"])
                        .select("id", F.size("members").cast("bigint").alias("n"), "members"), "candidate-sets")
-    likely = pairs.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b")
-    links = w.stored(confirm(w.stored(likely, "likely-pairs"), members), "first-links")
+    likely = w.stored(pairs.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b"), "likely-pairs")
+    links = w.stored(confirm(likely, members), "first-links")
     known = connect(links)
-    for find in (lambda: pairs.select("a", "b"), lambda: walk_on(shared, sets, known)):
-        apart = w.stored(still_apart(find(), known), "open-pairs")
-        links = w.stored(links.unionAll(confirm(apart, members)), "confirmed-links")
-        known = connect(links)
+    found, nodes = pairs.select("a", "b"), shared.where(F.col("outside") > SMALL_NODE).select("node", "id")
+    tried = likely
+    while True:
+        apart = w.stored(still_apart(found, known).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+        tried = tried.unionAll(apart)
+        links = w.stored(confirm(apart, members), "confirmed-links")
+        if not links.isEmpty():
+            known = connect(known.select(F.col("component").alias("a"), F.col("id").alias("b")).unionAll(links))
+        if nodes.isEmpty():
+            break
+        # What is connected by now needn't walk on, so nodes of copies end early.
+        found, nodes = walk_on(nodes, sets, known)
     numbered = w.stored(sets.select("id", "set_key", "own_id").join(known, "id", "left")
                         .select("set_key", "own_id", F.coalesce("component", "id").alias("component")), "components")
     smallest = numbered.groupBy("component").agg(F.min("own_id").alias("component_id"))
