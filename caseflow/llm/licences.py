@@ -80,11 +80,6 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(sentences, r"[^a-z0-9\n\r]+", " ")
 
 
-def word_pairs(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
-
-
 def template_words(text: str) -> list[str]:
     """A template's words, normalised as texts are."""
     return re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
@@ -121,7 +116,7 @@ def scan_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     first_words = F.array(*map(F.lit, sorted({pair.split()[0] for pair in places})))
     starts = F.create_map(*[x for pair, found in places.items() for x in (
         F.lit(pair), F.array(*[F.struct(F.lit(at).alias("at"), F.lit(size).alias("size")) for at, size in sorted(set(found))]))])
-    telling = F.array(*map(F.lit, sorted({word for pair in places for word in pair.split()})))
+    telling = F.array(*map(F.lit, sorted({max(pair.split(), key=len) for pair in places})))
     least, most = (edge(map(len, table)) for edge in (min, max))
 
     plain, flat, joined, every, marks, passages, alike = (w.free_name(documents, name) for name in ("plain", "flat", "joined", "every", "marks", "passages", "alike"))
@@ -137,13 +132,22 @@ def scan_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     def placed(x: Column) -> Column:
         before = F.substring(joined, F.lit(1), F.position(F.concat(F.lit(" "), F.concat_ws(" ", x), F.lit(" ")), joined) - 1)
         return F.struct((F.length(before) - F.length(F.translate(before, " ", ""))).alias("start"), F.size(x).alias("size"))
-    marked = F.filter(F.transform(flat, lambda x, i: F.when(F.array_contains(first_words, x), i)), lambda i: i.isNotNull())
+
+    # F.slice copies the whole array each time; F.get doesn't.
+    def pair_at(i: Column) -> Column:
+        return F.concat_ws(" ", F.get(flat, i), F.get(flat, i + 1))
+    keys = F.array(*map(F.lit, places))
+    marked = F.filter(F.transform(flat, lambda x, i: F.when(F.array_contains(first_words, x) & F.array_contains(keys, pair_at(i)), i)), lambda i: i.isNotNull())
     stretches = F.flatten(F.transform(marks, lambda i: F.transform(
-        F.coalesce(F.try_element_at(starts, F.concat_ws(" ", F.slice(flat, i + 1, 2))), F.array().cast("array<struct<at:int,size:int>>")),
+        F.try_element_at(starts, pair_at(i)),
         lambda p: F.struct(F.greatest(i - p["at"], F.lit(0)).alias("start"), p["size"].alias("size")))))
+
+    def pairs_of(x: Column) -> Column:
+        last = F.least(x["start"] + x["size"], F.size(flat)) - 2
+        return F.when(last >= x["start"], F.array_distinct(F.transform(F.sequence(x["start"], F.greatest(last, x["start"])), pair_at))).otherwise(F.array().cast("array<string>"))
     spans = F.array_distinct(F.concat(F.transform(every, placed), stretches))
     with_pairs = F.filter(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), (x["start"] + x["size"]).alias("end"),
-                                                                word_pairs(F.slice(flat, x["start"] + 1, x["size"])).alias("pairs"))),
+                                                                pairs_of(x).alias("pairs"))),
                           lambda x: F.size(x["pairs"]) * ratio <= most)
 
     def compare(passage: Column) -> Column:
