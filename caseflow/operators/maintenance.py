@@ -156,6 +156,37 @@ def normalized_email(c: str = "email") -> Column:
     return F.when(e != "", e)
 
 
+def duplicate_supporters(supporters: DataFrame) -> DataFrame:
+    """Supporters whose email a supporter with a smaller id has as well: (supporter_id, merged_into)."""
+    known = supporters.select("supporter_id", normalized_email().alias("_email")).where("_email is not null")
+    stays = known.groupBy("_email").agg(F.min("supporter_id").alias("merged_into"), F.max("supporter_id").alias("_last")).where("merged_into < _last")
+    return known.join(stays, "_email").where("supporter_id > merged_into").select("supporter_id", "merged_into").distinct()
+
+
+def merge_supporters(supporters: DataFrame, donations: DataFrame, merged: DataFrame) -> dict[str, DataFrame]:
+    """Both tables after the supporters in ``merged`` (supporter_id, merged_into) went and their gifts moved."""
+    moved = donations.join(merged, "supporter_id", "left").withColumn("supporter_id", F.coalesce("merged_into", "supporter_id"))
+    return {"supporters": supporters.join(merged, "supporter_id", "left_anti").select(*supporters.columns), "donations": moved.select(*donations.columns)}
+
+
+def merge_duplicate_supporters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge supporters who share an email into the one with the smallest id; one row per supporter merged away."""
+    t = Tables(spark, root)
+    checkpoint_dir(spark)
+    merged = duplicate_supporters(t.supporters).checkpoint()
+    SnapshotStore(spark, lasting_path(spark, root, "merged-supporters")).commit(merge_supporters(t.supporters, t.donations, merged))
+    gifts = t.donations.join(merged, "supporter_id", "left_semi").groupBy("supporter_id").agg(F.count("*").alias("gifts_moved"))
+    return merged.join(gifts, "supporter_id", "left").select("supporter_id", "merged_into", F.coalesce("gifts_moved", F.lit(0)).cast("bigint").alias("gifts_moved"))
+
+
+MERGE_DUPLICATE_SUPPORTERS_SQL = r"""
+WITH e AS (SELECT supporter_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email FROM supporters),
+m AS (SELECT DISTINCT supporter_id, min(supporter_id) OVER (PARTITION BY email) AS merged_into FROM e WHERE email <> '')
+SELECT supporter_id, merged_into, (SELECT count(*) FROM donations d WHERE d.supporter_id = m.supporter_id) AS gifts_moved
+FROM m WHERE supporter_id <> merged_into
+"""
+
+
 SUPPORTER_RULES = ("name_required", "email_unique", "email_length", "name_length", "created_in_future")
 
 

@@ -158,6 +158,49 @@ FROM g LEFT JOIN c ON c.safehouse_id = g.safehouse_id AND c.m = g.month_start GR
 """
 
 
+def impact_figures(metrics: DataFrame, donations: DataFrame) -> DataFrame:
+    """One row per reported month: residents, plain means over the houses' reports, and all money given in it."""
+    houses = latest_reports(metrics).groupBy("month_start").agg(
+        F.coalesce(F.sum("active_residents"), F.lit(0)).cast("bigint").alias("total_residents"),
+        *[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in ("avg_health_score", "avg_education_progress")])
+    given = donations.groupBy(F.trunc("donation_date", "month").alias("_month")).agg(F.sum("amount").alias("_given"))
+    return houses.join(given, F.trunc("month_start", "month") == F.col("_month"), "left").select(
+        F.col("month_start").alias("snapshot_date"), "total_residents", "avg_health_score", "avg_education_progress",
+        F.coalesce("_given", F.lit(0)).cast("decimal(28,2)").alias("donations_total_for_month"))
+
+
+PUBLISH_IMPACT_SNAPSHOTS_SQL = """
+WITH m AS (SELECT * FROM safehouse_monthly_metrics
+           QUALIFY row_number() OVER (PARTITION BY safehouse_id, month_start ORDER BY metric_id DESC) = 1)
+SELECT month_start AS snapshot_date, coalesce(sum(active_residents), 0)::BIGINT AS total_residents,
+       coalesce(avg(avg_health_score), 0) AS avg_health_score, coalesce(avg(avg_education_progress), 0) AS avg_education_progress,
+       coalesce((SELECT sum(amount) FROM donations WHERE date_trunc('month', donation_date) = date_trunc('month', month_start)), 0)::DECIMAL(28,2)
+         AS donations_total_for_month
+FROM m GROUP BY month_start
+"""
+
+
+def snapshot_texts(figures: DataFrame) -> DataFrame:
+    """Public snapshots: headline, summary and a JSON payload of each month's figures, averages rounded to two decimals."""
+    rounded = [F.round(c, 2).alias(c) if c.startswith("avg_") else F.col(c) for c in figures.columns]
+    month = F.date_format("snapshot_date", "MMMM yyyy")
+    number = F.format_number("total_residents", 0)
+    summary = F.concat(number, F.lit(" residents were in care. Their mean health score was "), F.format_number("avg_health_score", 2),
+                       F.lit(" of 5 and their mean school progress "), F.format_number("avg_education_progress", 2), F.lit(" %. Donors gave PHP "),
+                       F.format_number("donations_total_for_month", 2), F.lit("."))
+    return figures.select(*rounded).select(
+        "snapshot_date", F.concat(F.lit("Our impact in "), month).alias("headline"), summary.alias("summary_text"),
+        F.to_json(F.struct(*figures.columns)).alias("metric_payload_json"))
+
+
+def publish_impact_snapshots(store: SnapshotStore, figures: DataFrame) -> str:
+    """Commit the snapshots of the given months beside those published before; a month published again replaces its snapshot."""
+    fresh = snapshot_texts(figures)
+    if store.latest_version() is not None:
+        fresh = fresh.unionByName(store.read("public_impact_snapshots").join(fresh.select("snapshot_date"), "snapshot_date", "left_anti"))
+    return store.commit({"public_impact_snapshots": fresh})
+
+
 def average_monthly_occupancy_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return average_monthly_occupancy(t.safehouses, t.safehouse_monthly_metrics)
@@ -176,3 +219,11 @@ def build_monthly_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the monthly figures, commit them in place of the last build, and return them."""
     store = SnapshotStore(spark, lasting_path(spark, root, "monthly-figures"))
     return store.read("monthly_figures", store.commit({"monthly_figures": monthly_figures(Tables(spark, root))}))
+
+
+def publish_impact_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a snapshot of every reported month and return the figures."""
+    t = Tables(spark, root)
+    figures = impact_figures(t.safehouse_monthly_metrics, t.donations)
+    publish_impact_snapshots(SnapshotStore(spark, lasting_path(spark, root, "impact-snapshots")), figures)
+    return figures

@@ -1,9 +1,9 @@
 """CSV sources: typed reads with explicit coercion rules, and type-inferring reads.
 
-Files are read as text with a header (quoted fields may hold commas; CR LF
-and LF line ends both work) and converted column by column with native
-``try_*`` casts, so one bad value becomes NULL (or a rejected row) instead of
-failing the whole load.
+Files are read as text with a header (quoted fields may hold commas and line
+breaks; CR LF and LF line ends both work) and converted column by column with
+native ``try_*`` casts, so one bad value becomes NULL (or a rejected row) instead
+of failing the whole load.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseflow.functions.text import is_ws_blank, ws_nonblank_or_null
+
 #: Text that marks a missing value in exported spreadsheets and data frames.
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
                   "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
@@ -21,16 +23,17 @@ TRUE_TOKENS = ["True", "true", "1"]
 FALSE_TOKENS = ["False", "false", "0"]
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Every column as text. ``multiline`` allows line breaks inside quotes but stops file splitting."""
+def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Every column as text.
+
+    Line breaks inside quotes are kept. A file is then read from start to end by one
+    task, so large exports should come as several files; turn ``multiline`` off for
+    files without such texts, and Spark splits them.
+    """
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", multiline).option("inferSchema", False).csv(path))
 
 
-def _blank_to_null(c: Column) -> Column:
-    return F.when(F.trim(c) != "", F.trim(c))
-
-
 def coerce_column(c: Column, dtype: T.DataType, required: bool = False) -> Column:
     """Text to ``dtype``: blank or unparsable gives NULL.
 
@@ -38,7 +41,7 @@ def coerce_column(c: Column, dtype: T.DataType, required: bool = False) -> Colum
     optional flag is false only for False/false/0. Integers accept '8.0',
     rounding half to even.
     """
-    v = _blank_to_null(c)
+    v = ws_nonblank_or_null(c)
     if isinstance(dtype, T.BooleanType):
         if required:
             return F.coalesce(v.isin(TRUE_TOKENS), F.lit(False))
@@ -48,10 +51,8 @@ def coerce_column(c: Column, dtype: T.DataType, required: bool = False) -> Colum
         return F.bround(v.try_cast("decimal(38,10)"), 0).try_cast(dtype)
     if isinstance(dtype, T.DateType):
         return F.coalesce(F.try_to_date(v, "yyyy-MM-dd"), F.to_date(F.try_to_timestamp(v)))
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.try_to_timestamp(v).try_cast(dtype)
     if isinstance(dtype, T.StringType):
-        return F.when(c != "", c)
+        return F.when(~is_ws_blank(c), c)
     return v.try_cast(dtype)
 
 
@@ -74,7 +75,7 @@ def coerce_types(text: DataFrame, schema: T.StructType, required: list[str] | No
     typed = text.select(*cols, *[F.col(c).alias(f"_raw_{c}") for c in strict if c in text.columns])
     failed = F.lit(None).cast("string")
     for c in reversed([c for c in strict if c in text.columns]):
-        failed = F.when(F.col(c).isNull() & F.col(f"_raw_{c}").isNotNull() & (F.trim(f"_raw_{c}") != ""),
+        failed = F.when(F.col(c).isNull() & F.col(f"_raw_{c}").isNotNull() & ~is_ws_blank(f"_raw_{c}"),
                         F.lit(c)).otherwise(failed)
     typed = typed.withColumn("failed_column", failed)
     good = typed.filter(F.col("failed_column").isNull()).select(*[f.name for f in schema.fields])
@@ -83,20 +84,20 @@ def coerce_types(text: DataFrame, schema: T.StructType, required: list[str] | No
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: T.StructType, required: list[str] | None = None,
-                   strict: list[str] | None = None, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
+                   strict: list[str] | None = None, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
     """Headered CSV into a fixed schema; returns (typed rows, rejected rows)."""
     return coerce_types(read_text_csv(spark, path, multiline), schema, required, strict)
 
 
 def read_inferred_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
-                      missing: list[str] = MISSING_TOKENS) -> DataFrame:
+                      missing: list[str] = MISSING_TOKENS, multiline: bool = True) -> DataFrame:
     """CSV with types inferred after missing-value tokens become NULL.
 
     One aggregate pass counts, per column, the values that parse as integer,
     double, date and timestamp; each column takes the narrowest type every
     non-NULL value fits. Whole numbers too long for BIGINT keep their column as text.
     """
-    text = read_text_csv(spark, path)
+    text = read_text_csv(spark, path, multiline)
     if columns:
         text = text.select(*columns)
     clean = text.select(*[F.when(~F.col(c).isin(missing) & F.col(c).isNotNull(), F.col(c)).alias(c)

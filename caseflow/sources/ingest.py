@@ -39,6 +39,7 @@ REQUIRED = {
                          "safehouse_id"],
     "intervention_plans": ["plan_id", "resident_id"],
     "social_media_posts": ["created_at", "post_id"],
+    "safehouse_monthly_metrics": ["metric_id", "month_end", "month_start", "safehouse_id"],
 }
 
 CASE_CHILDREN = ["education_records", "health_wellbeing_records", "process_recordings", "home_visitations",
