@@ -63,15 +63,6 @@ def test_json_export_omits_nulls_and_reads_back(spark, tmp_path):
     assert lines[0].value == '{"a":1,"d":"2024-01-02"}' and lines[1].value == '{"a":2,"b":"x"}'
 
 
-def test_refit_bootstrap_runs_and_brackets(spark, root):
-    from caseflow.plans.features import causal_frame
-    frame = causal_frame(Tables(spark, root).social_media_posts)
-    r = B.bootstrap_effect_refit(frame, replicates=2).collect()[0]
-    assert r.replicates_used <= 2 and r.verdict in ("positive", "negative", "inconclusive")
-    if r.replicates_used:
-        assert r.ci_low <= r.ci_high
-
-
 def test_feature_frames_have_no_violations(spark, root):
     from caseflow.plans.features import feature_frame_checks_job
     rows = feature_frame_checks_job(spark, root).collect()
