@@ -7,6 +7,8 @@ so each operator can be checked exactly on formula-based predictions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +35,11 @@ def _safe_div(num, den):
     return F.when(den != 0, num / den).otherwise(F.lit(0.0))
 
 
-def classification_report(pred: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """Per-class precision, recall, F1, support and confusion counts, then accuracy, macro and weighted rows."""
+def classification_report(pred: DataFrame, actual: str = "actual", predicted: str = "predicted", classes: Sequence[str] = ()) -> DataFrame:
+    """Per-class precision, recall, F1, support and confusion counts, then accuracy, macro and weighted rows.
+
+    ``classes`` have a row even if they never occur.
+    """
     cells = pred.groupBy(F.col(actual).cast("string").alias("a"), F.col(predicted).cast("string").alias("p")) \
         .agg(F.count(F.lit(1)).alias("k"))
     hit = F.col("a") == F.col("p")
@@ -45,7 +50,8 @@ def classification_report(pred: DataFrame, actual: str = "actual", predicted: st
                  F.when(hit, zero).otherwise(F.col("k")).alias("fn")),
         F.struct(F.col("p").alias("c"), zero.alias("tp"), F.when(hit, zero).otherwise(F.col("k")).alias("fp"),
                  zero.alias("fn")))).alias("x")).select("x.*")
-    per = contrib.groupBy("c").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
+    never = pred.sparkSession.createDataFrame([(c, 0, 0, 0) for c in classes], "c string, tp bigint, fp bigint, fn bigint")
+    per = contrib.unionByName(never).groupBy("c").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
     per = per.withColumn("support", F.col("tp") + F.col("fn")) \
         .withColumn("precision", _safe_div(F.col("tp"), F.col("tp") + F.col("fp"))) \
         .withColumn("recall", _safe_div(F.col("tp"), F.col("tp") + F.col("fn"))) \

@@ -151,25 +151,35 @@ def null_profile(frames: dict[str, DataFrame], by: dict[str, str] | None = None)
 
 
 def key_integrity(frames: dict[str, DataFrame], pairs=KEY_PAIRS) -> DataFrame:
-    parts = []
-    for child, ccol, parent, pkey in pairs:
-        child_counts = (frames[child].filter(F.col(ccol).isNotNull())
-                        .groupBy(F.col(ccol).alias("k")).agg(F.count(F.lit(1)).alias("n")))
-        parent_keys = frames[parent].groupBy(F.col(pkey).alias("k")).agg(F.count(F.lit(1)).alias("copies"))
-        dup = parent_keys.agg(F.count_if(F.col("copies") > 1).alias("duplicate_parent_keys"))
-        joined = child_counts.join(parent_keys.select("k", F.lit(True).alias("hit")), "k", "left")
-        stats = joined.agg(
-            F.count(F.lit(1)).alias("child_keys"),
-            F.count_if(F.col("hit").isNotNull()).alias("matched_keys"),
-            F.sum(F.when(F.col("hit").isNotNull(), F.col("n"))).alias("matched_rows"))
-        parts.append(dup.crossJoin(stats).select(
-            F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pkey}").alias("parent"),
-            "duplicate_parent_keys", "child_keys", "matched_keys",
-            (F.col("child_keys") - F.col("matched_keys")).alias("orphan_keys"),
-            F.when(F.col("child_keys") > 0, F.col("matched_keys") / F.col("child_keys")).alias("matched_share"),
-            F.col("matched_keys").alias("parents_with_children"),
-            F.when(F.col("matched_keys") > 0, F.col("matched_rows") / F.col("matched_keys")).alias("mean_children")))
-    return _union_all(parts)
+    """Reference checks per (child column, parent key), from one pass over each table and one shuffle of its keys.
+
+    Every key is tagged with the parent table it belongs to and the column it stands in,
+    so all columns that refer to a parent meet its keys in one aggregate.
+    """
+    cells: dict[str, list] = {}
+    for parent, pkey in dict.fromkeys((parent, pkey) for _, _, parent, pkey in pairs):
+        cells.setdefault(parent, []).append((parent, -1, pkey))
+    for i, (child, ccol, parent, _) in enumerate(pairs):
+        cells.setdefault(child, []).append((parent, i, ccol))
+    keys = _union_all([frames[table].select(F.inline(F.array(*[
+        F.struct(F.lit(parent).alias("parent"), F.lit(role).alias("role"), F.col(c).alias("k")) for parent, role, c in found])))
+        for table, found in cells.items()]).filter(F.col("k").isNotNull() | (F.col("role") == -1))
+    uses = keys.groupBy("parent", "k").agg(F.count_if(F.col("role") == -1).alias("copies"),
+                                           *[F.count_if(F.col("role") == i).alias(f"n_{i}") for i in range(len(pairs))])
+    totals = []
+    for i, (_, _, parent, _) in enumerate(pairs):
+        used, known = F.col(f"n_{i}") > 0, F.col("copies") > 0
+        totals += [F.count_if((F.col("parent") == parent) & (F.col("copies") > 1)).alias(f"dup_{i}"), F.count_if(used).alias(f"keys_{i}"),
+                   F.count_if(used & known).alias(f"hits_{i}"), F.sum(F.when(known, F.col(f"n_{i}"))).alias(f"rows_{i}")]
+    rows = []
+    for i, (child, ccol, parent, pkey) in enumerate(pairs):
+        found, hits = F.col(f"keys_{i}"), F.col(f"hits_{i}")
+        rows.append(F.struct(
+            F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pkey}").alias("parent"), F.col(f"dup_{i}").alias("duplicate_parent_keys"),
+            found.alias("child_keys"), hits.alias("matched_keys"), (found - hits).alias("orphan_keys"),
+            F.when(found > 0, hits / found).alias("matched_share"), hits.alias("parents_with_children"),
+            F.when(hits > 0, F.col(f"rows_{i}") / hits).alias("mean_children")))
+    return uses.agg(*totals).select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------- descriptive statistics
@@ -205,14 +215,19 @@ def approx_describe_columns(frames: dict[str, DataFrame], columns=DESCRIBED_COLU
              F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
 
 
+def _with_all_groups(groups: DataFrame, figures: DataFrame, count: str) -> DataFrame:
+    """``figures`` with a row for each of ``groups``: NULLs and a ``count`` of 0 where it has none."""
+    return groups.distinct().join(figures, groups.columns, "left").select(*figures.columns).fillna(0, [count])
+
+
 def grouped_stats(df: DataFrame, by: str, value: str) -> DataFrame:
-    """Mean, exact median, sample std and count of ``value`` per non-NULL ``by``."""
+    """Mean, exact median, sample std and count of ``value`` per non-NULL ``by``; a group without values has count 0."""
     base = df.filter(F.col(by).isNotNull() & F.col(value).isNotNull()).select(
         F.col(by), F.col(value).cast("double").alias("value"))
     counts = distinct_value_counts(base, [by], "value")
     moments = moments_from_counts(counts, [by], "value")
     med = quantiles_from_counts(counts, [by], "value", [0.5]).withColumnRenamed("q_0", "median")
-    return moments.join(med, by).select(by, "mean", "median", "std", "count")
+    return _with_all_groups(df.filter(F.col(by).isNotNull()).select(by), moments.join(med, by).select(by, "mean", "median", "std", "count"), "count")
 
 
 def progress_by_education_level(education: DataFrame) -> DataFrame:
@@ -222,13 +237,14 @@ def progress_by_education_level(education: DataFrame) -> DataFrame:
 def engagement_by_platform(posts: DataFrame) -> DataFrame:
     dims = ["platform", "post_type", "content_topic"]
     long = _melt(posts, ["engagement_rate"], dims, "string", "dimension", "value") \
-        .filter(F.col("value").isNotNull() & F.col("engagement_rate").isNotNull())
+        .filter(F.col("value").isNotNull())
     counts = distinct_value_counts(long, ["dimension", "value"], "engagement_rate")
     moments = moments_from_counts(counts, ["dimension", "value"], "engagement_rate")
     med = quantiles_from_counts(counts, ["dimension", "value"], "engagement_rate", [0.5])
-    return moments.join(med, ["dimension", "value"]).select(
+    figures = moments.join(med, ["dimension", "value"]).select(
         "dimension", "value", F.col("mean").alias("mean_rate"), F.col("q_0").alias("median_rate"),
         F.col("std").alias("std_rate"), F.col("count").alias("posts"))
+    return _with_all_groups(long.select("dimension", "value"), figures, "posts")
 
 
 def iqr_outliers(frames: dict[str, DataFrame], columns=OUTLIER_COLUMNS) -> DataFrame:
@@ -333,7 +349,10 @@ def anova(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def chi_squared(df: DataFrame, row: str, column: str) -> DataFrame:
-    """Chi-squared independence test on the zero-filled table (Yates at one degree of freedom)."""
+    """Chi-squared independence test on the zero-filled table (Yates at one degree of freedom).
+
+    Without rows the statistic and its degrees of freedom are 0.
+    """
     cells = crosstab(df, row, column)
     rows = cells.groupBy("row_value").agg(F.sum("count").alias("rt"))
     cols = cells.groupBy("col_value").agg(F.sum("count").alias("ct"))
@@ -344,8 +363,8 @@ def chi_squared(df: DataFrame, row: str, column: str) -> DataFrame:
         .withColumn("expected", F.col("rt") * F.col("ct") / F.col("grand")) \
         .withColumn("dev", F.abs(F.col("count") - F.col("expected"))) \
         .withColumn("dev", F.when(dof == 1, F.greatest(F.col("dev") - 0.5, F.lit(0.0))).otherwise(F.col("dev")))
-    stat = e.groupBy("nr", "nc").agg(F.sum(F.col("dev") ** 2 / F.col("expected")).alias("chi2"))
-    return stat.select("chi2", ((F.col("nr") - 1) * (F.col("nc") - 1)).cast("bigint").alias("dof")).withColumn(
+    stat = e.agg(F.sum(F.col("dev") ** 2 / F.col("expected")).alias("chi2"), F.max(dof).alias("dof"))
+    return stat.select(F.coalesce("chi2", F.lit(0.0)).alias("chi2"), F.coalesce("dof", F.lit(0)).cast("bigint").alias("dof")).withColumn(
         "p_value", F.when(F.col("dof") > 0, chi2_upper_p("chi2", F.col("dof").cast("double"))))
 
 
@@ -501,17 +520,17 @@ FROM ({_sql_long(DESCRIBED_COLUMNS, 'DOUBLE')}) WHERE value IS NOT NULL GROUP BY
 
 PROGRESS_BY_EDUCATION_LEVEL_SQL = """
 SELECT education_level, avg(progress_percent) AS mean, quantile_cont(progress_percent, 0.5) AS median,
-       stddev_samp(progress_percent) AS std, count(*) AS count
-FROM education_records WHERE education_level IS NOT NULL AND progress_percent IS NOT NULL GROUP BY 1
+       stddev_samp(progress_percent) AS std, count(progress_percent) AS count
+FROM education_records WHERE education_level IS NOT NULL GROUP BY 1
 """
 
 ENGAGEMENT_BY_PLATFORM_SQL = """
 SELECT dimension, value, avg(engagement_rate) AS mean_rate, quantile_cont(engagement_rate, 0.5) AS median_rate,
-       stddev_samp(engagement_rate) AS std_rate, count(*) AS posts FROM (
+       stddev_samp(engagement_rate) AS std_rate, count(engagement_rate) AS posts FROM (
   SELECT 'platform' AS dimension, platform AS value, engagement_rate FROM social_media_posts
   UNION ALL SELECT 'post_type', post_type, engagement_rate FROM social_media_posts
   UNION ALL SELECT 'content_topic', content_topic, engagement_rate FROM social_media_posts)
-WHERE value IS NOT NULL AND engagement_rate IS NOT NULL GROUP BY 1, 2
+WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
 CROSSTAB_TABLES_SQL = "\nUNION ALL ".join(f"""

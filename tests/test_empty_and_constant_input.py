@@ -46,3 +46,29 @@ def test_edited_allocations_keep_their_other_columns(spark, root):
 
 def test_store_without_commits_has_no_version(spark, tmp_path):
     assert SnapshotStore(spark, str(tmp_path / "none")).latest_version() is None
+
+
+def test_groups_without_values_keep_their_row(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), (None, 5.0)], "level string, x double")
+    found = {row["level"]: (row["mean"], row["median"], row["count"]) for row in statistics.grouped_stats(rows, "level", "x").collect()}
+    assert found == {"a": (2.0, 2.0, 2), "b": (None, None, 0)}
+    posts = spark.createDataFrame([("A", "p", None, None), ("B", "p", None, 0.5)], "platform string, post_type string, content_topic string, engagement_rate double")
+    found = {(row["dimension"], row["value"]): row["posts"] for row in statistics.engagement_by_platform(posts).collect()}
+    assert found == {("platform", "A"): 0, ("platform", "B"): 1, ("post_type", "p"): 1}
+
+
+def test_independence_test_of_no_rows_has_a_row(spark):
+    assert [tuple(row) for row in statistics.chi_squared(spark.createDataFrame([], "a string, b string"), "a", "b").collect()] == [(0.0, 0, None)]
+
+
+def test_classes_that_never_occur_are_reported(spark):
+    predictions = spark.createDataFrame([(0, 0), (0, 0)], "actual int, predicted int")
+    rows = {row["row_label"]: row for row in evaluation.classification_report(predictions, classes=["0", "1"]).collect()}
+    assert (rows["1"]["support"], rows["1"]["tp"], rows["1"]["f1"]) == (0, 0, 0.0)
+    assert (rows["macro avg"]["f1"], rows["weighted avg"]["f1"], rows["accuracy"]["f1"]) == (0.5, 1.0, 1.0)
+
+
+def test_each_table_is_read_once_for_reference_checks(spark, root):
+    plan = statistics.key_integrity_job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    tables = {table for pair in statistics.KEY_PAIRS for table in (pair[0], pair[2])}
+    assert plan.count("Relation [") == len(tables)
