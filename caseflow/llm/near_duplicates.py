@@ -14,7 +14,10 @@ pair is missed.
 Candidates are confirmed on the full sets, in three steps. First every text is
 checked against its likeliest partner, which ties most groups of copies together.
 Then only candidates between texts that aren't yet connected are left, and at last
-those from what remains of the large nodes, level by level.
+those from what remains of the large nodes, level by level. A text walks on only as
+long as ``SIMILARITY`` of its shingles occur in open texts of other components: without
+them it can't have a link that is still missing. This is tested again whenever links
+have joined components.
 
 Equal sets are handled as one. A group of any size is never held in one task, and
 nothing of it is dropped: its texts stay partners for those that aren't in it.
@@ -181,6 +184,19 @@ def walk_on(nodes: DataFrame, sets: DataFrame, components: DataFrame) -> tuple[D
     return met.distinct(), w.stored(descend(left).select("node", "id"), "open-nodes")
 
 
+def with_possible_partners(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``members`` (id, n, members) that may have a link into another component.
+
+    Such a text has at least ``SIMILARITY`` of its shingles in common with its partner,
+    so at least as many occur in texts of other components.
+    """
+    rows = w.stored(members.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("members").alias("shingle")),
+                    "open-shingles")
+    shared = rows.groupBy("shingle").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    found = rows.join(shared, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("found"))
+    return members.join(found, "id").where(F.col("found") >= SIMILARITY * F.col("n")).drop("found")
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point every id of a stretch of links to the smallest id it is connected with there."""
     for batch in batches:
@@ -268,18 +284,22 @@ def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
     likely = w.stored(pairs.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b"), "likely-pairs")
     links = w.stored(confirm(likely, members), "first-links")
     known = connect(links)
-    found, nodes = pairs.select("a", "b"), shared.where(F.col("outside") > SMALL_NODE).select("node", "id")
-    tried = likely
+    found, nodes, tried = pairs.select("a", "b"), shared.where(F.col("outside") > SMALL_NODE).select("node", "id"), likely
+    open_members, open_sets, joined = members, sets, True
     while True:
         apart = w.stored(still_apart(found, known).join(tried, ["a", "b"], "left_anti"), "open-pairs")
         tried = tried.unionAll(apart)
-        links = w.stored(confirm(apart, members), "confirmed-links")
+        links = w.stored(confirm(apart, open_members), "confirmed-links")
         if not links.isEmpty():
-            known = connect(known.select(F.col("component").alias("a"), F.col("id").alias("b")).unionAll(links))
+            known, joined = connect(known.select(F.col("component").alias("a"), F.col("id").alias("b")).unionAll(links)), True
         if nodes.isEmpty():
             break
+        if joined:
+            open_members = w.stored(with_possible_partners(open_members.join(nodes.select("id").distinct(), "id", "left_semi"), known), "open-members")
+            open_sets = w.stored(open_sets.join(open_members.select("id"), "id", "left_semi"), "open-sets")
+            nodes, joined = nodes.join(open_sets.select("id"), "id", "left_semi"), False
         # What is connected by now needn't walk on, so nodes of copies end early.
-        found, nodes = walk_on(nodes, sets, known)
+        found, nodes = walk_on(nodes, open_sets, known)
     numbered = w.stored(sets.select("id", "set_key", "own_id").join(known, "id", "left")
                         .select("set_key", "own_id", F.coalesce("component", "id").alias("component")), "components")
     smallest = numbered.groupBy("component").agg(F.min("own_id").alias("component_id"))
