@@ -87,7 +87,7 @@ class Encoder:
     independent in both directions, so what holds for all of them holds for the text.
     """
 
-    #: When more units than this are known, they are forgotten and encoded again as needed.
+    #: When more units than this are known, those not used since the last time are forgotten.
     MAX_KNOWN = 100_000
 
     def __init__(self, model: bytes):
@@ -98,13 +98,11 @@ class Encoder:
                    and not rules.precompiled_charsmap and not rules.remove_extra_whitespaces)
         self.split = re.compile(f"[ {MARKER}]*[^ {MARKER}]+|[ {MARKER}]+").findall if by_word else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.lossy: set[str] = set()
         self.unlike: set[str] = set()
 
     def _learn(self, units: list[str]) -> None:
-        if len(self.known) > self.MAX_KNOWN:
-            for memory in (self.known, self.lossy, self.unlike):
-                memory.clear()
         texts = [unit[1:] for unit in units] if self.split else units
         ours = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         theirs = self.original.encode(texts, num_threads=1)
@@ -121,11 +119,16 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
         """Per text its ids, whether they decode to it, and whether the ``sentencepiece`` library gives the same."""
         units = [self.split(f" {text}") if self.split and text else [text] * bool(text) for text in texts]
-        distinct = set().union(*units)
-        if new := list(distinct - self.known.keys()):
+        if len(self.known) > self.MAX_KNOWN:
+            forgotten = self.older.keys() - self.known.keys()
+            self.lossy -= forgotten
+            self.unlike -= forgotten
+            self.older, self.known = self.known, {}
+        new = set().union(*units) - self.known.keys()
+        kept = new & self.older.keys()
+        self.known.update((unit, self.older[unit]) for unit in kept)
+        if new := list(new - kept):
             self._learn(new)
-            if missing := list(distinct - self.known.keys()):
-                self._learn(missing)
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) for found in units]
         return ids, *([not failed or failed.isdisjoint(found) for found in units] for failed in (self.lossy, self.unlike))
 
