@@ -4,7 +4,7 @@ Every element gets a density: characters per tag, lowered where much of the text
 or many of the tags are links. The element whose children have the largest sum
 of densities holds the article. The lowest density on its path up to the body is
 the threshold for other elements: those at least as dense belong to the article
-too, and so do headings beside that path. An enclosing ``<article>`` or ``<main>`` bounds the search and is taken whole.
+too, and so do headings beside that path.
 
 Elements that are never part of an article (menus, page headers and footers,
 sidebars, notices, adverts, forms, scripts, reader comments) are left out before
@@ -213,9 +213,6 @@ def _article_spans(page: Page) -> list[tuple[int, int]]:
     path = [best]
     while path[-1]:
         path.append(page.parent[path[-1]])
-    holder = next((i for i in path if page.tag[i] in ("article", "main")), None)
-    if holder is not None:
-        return [(page.begin[holder], page.end[holder])]
     threshold = min(density[i] for i in path if page.tag[i] not in ("#root", "html")) if len(path) > 1 else 0.0
     spans, covered = [], 0
     inside = set(path)
