@@ -7,7 +7,8 @@ into the scan from whatever the query uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The twelve tables the loads deliver.
 DOMAIN_TABLES = (
@@ -67,6 +68,17 @@ def unique_rows(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates([key]) if key else df
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 64-bit hash of all columns. The hash skips NULLs, so which columns are NULL is hashed as well."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with one of each set of equal rows; different rows may share a ``key``."""
+    return df.withColumn("_row", row_fingerprint(df)).dropDuplicates([key, "_row"]).drop("_row")
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).donations`` reads one table."""
 
