@@ -187,6 +187,33 @@ FROM m WHERE supporter_id <> merged_into
 """
 
 
+def recount_occupancy(safehouses: DataFrame, residents: DataFrame) -> DataFrame:
+    """``safehouses`` with ``counted``, the number of residents whose stay there hasn't ended."""
+    living = residents.where("date_closed is null").groupBy("safehouse_id").agg(F.count("*").alias("counted"))
+    return safehouses.join(living, "safehouse_id", "left").withColumn("counted", F.coalesce("counted", F.lit(0)).cast("bigint"))
+
+
+def reconcile_occupancy(store: SnapshotStore, safehouses: DataFrame, residents: DataFrame) -> DataFrame:
+    """Commit ``safehouses`` with the occupancy that the case records show; return what was off and which houses are nearly full."""
+    counted = recount_occupancy(safehouses, residents)
+    corrected = F.col("counted").cast("int").alias("current_occupancy")
+    store.commit({"safehouses": counted.select(*[corrected if c == "current_occupancy" else F.col(c) for c in safehouses.columns])})
+    return counted.select(
+        "safehouse_id", F.col("current_occupancy").alias("recorded"), "counted", (F.col("counted") - F.col("current_occupancy")).alias("difference"),
+        F.coalesce(10 * F.col("counted") > 9 * F.col("capacity_girls"), F.lit(False)).alias("nearly_full"))
+
+
+def reconcile_occupancy_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile_occupancy(SnapshotStore(spark, lasting_path(spark, root, "recounted-safehouses")), t.safehouses, t.residents)
+
+
+RECONCILE_OCCUPANCY_SQL = """
+SELECT safehouse_id, current_occupancy AS recorded, n AS counted, n - current_occupancy AS difference, coalesce(n > 0.9 * capacity_girls, false) AS nearly_full
+FROM (SELECT *, (SELECT count(*) FROM residents r WHERE r.safehouse_id = s.safehouse_id AND date_closed IS NULL) AS n FROM safehouses s)
+"""
+
+
 SUPPORTER_RULES = ("name_required", "email_unique", "email_length", "name_length", "created_in_future")
 
 

@@ -174,3 +174,29 @@ def rank_within(df: DataFrame, key: str, order_cols: Sequence, name: str = "pos"
     starts = numbered.groupBy(key).agg(F.min("_rw_global").alias("_rw_start"))
     return (numbered.join(starts, key).withColumn(name, F.col("_rw_global") - F.col("_rw_start"))
             .drop("_rw_global", "_rw_start"))
+
+
+def with_neighbours(df: DataFrame, key: str, order_cols: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add each row's 0-based ``pos`` within its ``key`` and the rows around it, ``previous`` and ``following``.
+
+    Both are structs of ``columns``, NULL at the ends. The rows are sorted into
+    ranges, so a key with a large share of them is spread over several. Windows
+    stay within one range; a key that goes on in another one hands over its rows
+    at the edges. At most two such parts lie in each range, whatever the table's size.
+    """
+    from caseflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    ranges = df.where(F.col(key).isNotNull()).repartitionByRange(key, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
+    value, order, part = F.struct(*columns), F.struct(*order_cols), [key, "_range"]
+    parts = ranges.groupBy(*part).agg(F.count("*").alias("_n")).withColumn("_parts", F.count("*").over(Window.partitionBy(key))).where("_parts > 1")
+    ends = (ranges.join(F.broadcast(parts), part).groupBy(*part, "_n")
+            .agg(F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last")))
+    along = Window.partitionBy(key).orderBy("_range")
+    edges = ends.select(*part, F.lag("_last").over(along).alias("_before"), F.lead("_first").over(along).alias("_after"),
+                        F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
+    within = Window.partitionBy(*part).orderBy(*order_cols)
+    placed = ranges.withColumns({"previous": F.lag(value).over(within), "following": F.lead(value).over(within), "pos": F.row_number().over(within) - 1})
+    return placed.join(F.broadcast(edges), part, "left").withColumns({
+        "previous": F.coalesce("previous", "_before"), "following": F.coalesce("following", "_after"),
+        "pos": F.col("pos") + F.coalesce("_offset", F.lit(0))}).drop("_range", "_before", "_after", "_offset")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import ws_trim
 from caseflow.operators.edge import edge_record, top_program
-from caseflow.operators.ranking import exact_quantiles, rank_within
+from caseflow.operators.ranking import exact_quantiles, with_neighbours
 from caseflow.sources.tables import Tables, unique_rows
 
 SNAPSHOT = dt.date(2025, 8, 1)
@@ -355,17 +355,16 @@ def resident_features(t: Tables, as_of: dt.date) -> DataFrame:
 
 # ---------------------------------------------------------------- check-ins
 
-def checkin_attendance_history(education: DataFrame) -> DataFrame:
-    """Per check-in pair, the resident's mean attendance up to and including that day.
+def checkin_attendance_history(education: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Per row of ``checkins``, the resident's mean attendance up to and including that day.
 
     Records are summed per resident and day first, so the window holds one row per day.
     """
-    pairs = education_checkin_pairs(education).select("resident_id", "record_date", "education_record_id")
     days = (unique_rows(education, "education_records").where("progress_percent is not null and record_date is not null")
             .groupBy("resident_id", "record_date").agg(F.sum("attendance_rate").alias("total"), F.count("attendance_rate").alias("n")))
     so_far = Window.partitionBy("resident_id").orderBy("record_date")
     means = days.select("resident_id", "record_date", F.try_divide(F.sum("total").over(so_far), F.sum("n").over(so_far)).alias("windowed_attendance_rate"))
-    return pairs.join(means, ["resident_id", "record_date"]).select("education_record_id", "windowed_attendance_rate")
+    return checkins.join(means, ["resident_id", "record_date"]).select("education_record_id", "windowed_attendance_rate")
 
 
 CHECKIN_ATTENDANCE_HISTORY_SQL = """
@@ -378,27 +377,24 @@ FROM e QUALIFY lead(education_record_id) OVER (PARTITION BY resident_id ORDER BY
 
 
 def checkin_attendance_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return checkin_attendance_history(Tables(spark, root).education_records)
+    education = Tables(spark, root).education_records
+    return checkin_attendance_history(education, education_checkin_pairs(education))
 
 
 def education_checkin_pairs(education: DataFrame) -> DataFrame:
     """Consecutive check-ins per resident; each row's target is the next check-in's progress.
 
-    Positions within a resident come from a distributed numbering, and the
-    previous and next check-ins are found by an equi-join on (resident,
-    position +/- 1), so no resident's history has to fit in one task.
+    Check-ins are sorted into ranges that pass on their edges, so no resident's
+    history has to fit in one task.
     """
     rows = unique_rows(education, "education_records").filter(
         F.col("record_date").isNotNull() & F.col("progress_percent").isNotNull()).select(
         "resident_id", "education_record_id", "record_date", "education_level", "progress_percent")
-    ranked = rank_within(rows, "resident_id", ["record_date", "education_record_id"], "pos")
-    nxt = ranked.select("resident_id", (F.col("pos") - 1).alias("pos"), F.col("progress_percent").alias("next_progress"))
-    prev = ranked.select("resident_id", (F.col("pos") + 1).alias("pos"), F.col("progress_percent").alias("_prev"))
-    return (ranked.join(nxt, ["resident_id", "pos"], "inner").join(prev, ["resident_id", "pos"], "left")
-            .select("resident_id", "education_record_id", "record_date", "education_level",
-                    F.col("progress_percent").alias("current_progress"), "next_progress",
-                    (F.col("progress_percent") - F.col("_prev")).alias("change"),
-                    F.col("pos").cast("int").alias("prior_checkins")))
+    placed = with_neighbours(rows, "resident_id", ["record_date", "education_record_id"], ["progress_percent"])
+    return placed.where("following is not null").select(
+        "resident_id", "education_record_id", "record_date", "education_level", F.col("progress_percent").alias("current_progress"),
+        F.col("following.progress_percent").alias("next_progress"),
+        (F.col("progress_percent") - F.col("previous.progress_percent")).alias("change"), F.col("pos").cast("int").alias("prior_checkins"))
 
 
 HISTORY_SUMS = ["n_inc", "n_high", "n_unres", "n_visit", "n_safety", "n_follow", "n_sess", "n_concern", "n_ref",
@@ -520,7 +516,8 @@ def trajectory_frame(t: Tables, variant: str = "deployed", anchors: DataFrame |
     cats = [clean_category(c).alias(c) for c in TRAJECTORY_CATEGORICAL]
     keys = ["education_record_id", "resident_id", "record_date"]
     if variant == "exploratory":
-        extra = [F.col("incidents_90d").cast("double").alias("incidents_90d"),
+        frame = frame.join(checkin_attendance_history(t.education_records, pairs), "education_record_id", "left")
+        extra = [F.col("incidents_90d").cast("double").alias("incidents_90d"), "windowed_attendance_rate",
                  F.coalesce(F.col("change"), F.lit(0.0)).alias("momentum") if "change" in frame.columns
                  else F.lit(0.0).alias("momentum"),
                  F.sin(2 * math.pi * F.month("record_date") / 12).alias("season_sin"),

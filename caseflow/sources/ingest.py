@@ -1,6 +1,7 @@
 """Checked loads: typed tables in, loaded tables plus a quarantine of rejected rows out.
 
-Per table: exact repeated rows are reduced to one copy; remaining rows are
+Per table: exact repeated rows are reduced to one copy (whole rows are compared
+only where a key repeats); remaining rows are
 rejected (first failing rule kept) when a required column is NULL, when two
 different rows share a key, or when a reference does not resolve. Children
 are checked against the parents actually loaded. All loaded tables and the
@@ -9,13 +10,16 @@ quarantine are committed together as one snapshot version.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.session import lasting_path
 from caseflow.sources.snapshots import SnapshotStore
-from caseflow.sources.tables import KEYS, Tables
+from caseflow.sources.tables import KEYS, Tables, row_fingerprint
 
 #: Columns that must never be NULL, per table (the tables' NOT NULL constraints).
 REQUIRED = {
@@ -56,10 +60,11 @@ def check_rows(df: DataFrame, table: str, references: list[tuple[str, DataFrame,
     """
     key = KEYS[table]
     required = REQUIRED[table] if required is None else required
-    distinct = df.dropDuplicates()
-    shared = (distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-              .filter(F.col("_copies") > 1).select(key, F.lit(True).alias("_shared")))
-    tagged = distinct.join(shared, key, "left")
+    repeated = (df.select(key, row_fingerprint(df).alias("_row")).groupBy(key).agg(
+        F.count("*").alias("_copies"), (F.min("_row") != F.max("_row")).alias("_shared")).where("_copies > 1").drop("_copies"))
+    known = df.join(repeated, key, "left")
+    once = F.col("_shared").isNull() & F.col(key).isNotNull()
+    tagged = known.where(once).unionAll(known.where(~once).dropDuplicates())
     rule: Column = F.lit(None).cast("string")
     checks = [(F.col(c).isNull(), f"missing_{c}") for c in required]
     checks.append((F.coalesce(F.col("_shared"), F.lit(False)), "duplicate_key"))
@@ -70,8 +75,8 @@ def check_rows(df: DataFrame, table: str, references: list[tuple[str, DataFrame,
     for cond, name in reversed(checks):
         rule = F.when(cond, F.lit(name)).otherwise(rule)
     tagged = tagged.withColumn("_rule", rule).drop("_shared", *[f"_ref{i}" for i in range(len(references))])
-    counts = df.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-        distinct.agg(F.count(F.lit(1)).alias("_distinct"))).select(
+    # Both are one-row aggregates.
+    counts = df.agg(F.count("*").alias("rows_read")).crossJoin(tagged.agg(F.count("*").alias("_distinct"))).select(
         "rows_read", (F.col("rows_read") - F.col("_distinct")).alias("duplicates_dropped"))
     return tagged, counts
 
@@ -85,24 +90,26 @@ def _quarantine(table: str, tagged: DataFrame) -> DataFrame:
 
 
 def _load(spark: SparkSession, staged: list[tuple[str, DataFrame, DataFrame]], out: str) -> tuple[str, DataFrame]:
-    """Commit loaded tables and the quarantine together; return (version, report)."""
+    """Commit loaded tables and the quarantine together; return (version, report).
+
+    Checked rows are kept on disk meanwhile: the loaded table, the quarantine, the
+    counts and the checks of other tables' references all read them.
+    """
     store = SnapshotStore(spark, out)
-    frames = {name: tagged.filter(F.col("_rule").isNull()).drop("_rule") for name, tagged, _ in staged}
-    quarantine = None
-    for name, tagged, _ in staged:
-        q = _quarantine(name, tagged)
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
-    frames["quarantine"] = quarantine
-    version = store.commit(frames, {"kind": "load"})
-    report = None
-    for name, tagged, counts in staged:
-        written = store.read(name, version)
-        rejected = store.read("quarantine", version).filter(F.col("table_name") == name)
-        r = counts.crossJoin(written.agg(F.count(F.lit(1)).alias("rows_loaded"))).crossJoin(
-            rejected.agg(F.count(F.lit(1)).alias("rows_rejected"))).select(
-            F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected", "duplicates_dropped")
-        report = r if report is None else report.unionByName(r)
-    return version, report
+    for _, tagged, _ in staged:
+        tagged.persist(StorageLevel.DISK_ONLY)
+    try:
+        frames = {name: tagged.filter(F.col("_rule").isNull()).drop("_rule") for name, tagged, _ in staged}
+        frames["quarantine"] = reduce(DataFrame.unionByName, [_quarantine(name, tagged) for name, tagged, _ in staged])
+        version = store.commit(frames, {"kind": "load"})
+        read = {name: counts.first() for name, _, counts in staged}
+    finally:
+        for _, tagged, _ in staged:
+            tagged.unpersist()
+    rejected = {r.table_name: r.n for r in store.read("quarantine", version).groupBy("table_name").agg(F.count("*").alias("n")).collect()}
+    rows = [(name, read[name].rows_read, store.read(name, version).count(), rejected.get(name, 0), read[name].duplicates_dropped) for name in read]
+    return version, spark.createDataFrame(
+        rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint, duplicates_dropped bigint")
 
 
 def load_case_records(spark: SparkSession, t: Tables, out: str) -> tuple[str, DataFrame]:

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from caseflow.operators import maintenance
 from caseflow.plans import monthly_figures
 from caseflow.session import lasting_path
+from caseflow.sources import donor_copies
 from caseflow.sources.snapshots import SnapshotStore
 from caseflow.sources.tables import Tables
 from tests.oracle import assert_matches
 
 CASES = [(maintenance.merge_duplicate_supporters_job, maintenance.MERGE_DUPLICATE_SUPPORTERS_SQL),
-         (monthly_figures.publish_impact_snapshots_job, monthly_figures.PUBLISH_IMPACT_SNAPSHOTS_SQL)]
+         (monthly_figures.publish_impact_snapshots_job, monthly_figures.PUBLISH_IMPACT_SNAPSHOTS_SQL),
+         (maintenance.reconcile_occupancy_job, maintenance.RECONCILE_OCCUPANCY_SQL), (donor_copies.export_donor_data_job, donor_copies.EXPORT_DONOR_DATA_SQL)]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=["merge", "snapshots"])
+@pytest.mark.parametrize("job,sql", CASES, ids=["merge", "snapshots", "occupancy", "copies"])
 def test_results_match_sql(spark, root, odd_root, job, sql):
     assert_matches(job(spark, root), sql, root)
     assert_matches(job(spark, odd_root), sql, odd_root)
@@ -48,3 +50,25 @@ def test_month_published_again_replaces_its_snapshot(spark, tmp_path):
     assert rows[may]["summary_text"].startswith("1,200 residents")
     payload = json.loads(rows[june]["metric_payload_json"])
     assert payload == {"snapshot_date": "2024-06-01", "total_residents": 8, "avg_health_score": 4.13, "avg_education_progress": 61.24, "donations_total_for_month": 1234.5}
+
+
+def test_second_recount_finds_nothing_off(spark, root, tmp_path):
+    store, t = SnapshotStore(spark, str(tmp_path)), Tables(spark, root)
+    maintenance.reconcile_occupancy(store, t.safehouses, t.residents)
+    corrected = store.read("safehouses")
+    assert corrected.schema == t.safehouses.schema
+    assert corrected.drop("current_occupancy").exceptAll(t.safehouses.drop("current_occupancy")).isEmpty()
+    again = maintenance.reconcile_occupancy(store, corrected, t.residents)
+    assert again.where("difference is null or difference != 0").isEmpty() and again.count() == t.safehouses.count()
+
+
+def test_copies_hold_whole_rows_of_their_owner(spark, tmp_path):
+    # Made-up supporters and gifts.
+    supporters = spark.createDataFrame([(1, " Ana@x.org ", None), (2, "ana@X.org", "A"), (3, " ", "B"), (4, "bo@x.org", "C")], "supporter_id long, email string, name string")
+    donations = spark.createDataFrame([(10, 1, 5), (11, 2, None), (12, 3, 7), (13, None, 9)], "donation_id long, supporter_id long, amount int")
+    allocations = spark.createDataFrame([(100, 10), (101, 10), (102, 12), (103, 13)], "allocation_id long, donation_id long")
+    folder, report = donor_copies.export_donor_copies(donor_copies.rows_by_email(supporters, donations, allocations), str(tmp_path))
+    assert {tuple(row) for row in report.collect()} == {("ana@x.org", 2, 2, 2), ("bo@x.org", 1, 0, 0)}
+    lines = [json.loads(row.value) for row in spark.read.text([f"{folder}/supporters", f"{folder}/donations"]).collect()]
+    assert {"email": "ana@x.org", "table": "supporters", "row": {"supporter_id": 1, "email": " Ana@x.org ", "name": None}} in lines
+    assert {"email": "ana@x.org", "table": "donations", "row": {"donation_id": 11, "supporter_id": 2, "amount": None}} in lines
