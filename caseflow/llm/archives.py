@@ -11,7 +11,9 @@ are written with one gzip member per record, so readers can seek in them.
 
 Defined cases: an empty payload is a payload of no bytes; payloads under
 ``MIN_REVISIT_BYTES`` are always stored; a record cut off by the end of its file
-keeps what is there and is marked as truncated; an empty archive gives no records.
+keeps what is there and is marked as truncated, also where compressed data are cut
+off or damaged; an unreadable record line costs its record, and reading goes on at the
+next one; an empty archive gives no records.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -47,6 +50,36 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return head + end, payload
 
 
+class Unpacked(io.RawIOBase):
+    """A gzip file that ends where its data are cut off or damaged."""
+
+    def __init__(self, packed: BinaryIO):
+        self.file, self.at = gzip.GzipFile(fileobj=packed), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.at
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self.file.read1(len(buffer))
+        except (EOFError, OSError, zlib.error):
+            return 0
+        buffer[:len(data)] = data
+        self.at += len(data)
+        return len(data)
+
+
+def record_line(line: bytes, fields: list[str]) -> dict[str, str] | None:
+    """The named fields of an ARC record line, or None if it isn't one."""
+    values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields) - 1)
+    record = dict(zip(fields, values, strict=False))
+    whole = len(values) == len(fields) and ":" in record["URL"] and all(record[x].isascii() and record[x].isdigit() for x in ("Archive-date", "Archive-length"))
+    return record if whole else None
+
+
 def arc_records(name: str, file: BinaryIO) -> Iterator[dict]:
     opening = file.readline().split()
     if not opening:
@@ -54,10 +87,10 @@ def arc_records(name: str, file: BinaryIO) -> Iterator[dict]:
     version = file.read(int(opening[-1])).decode("utf-8", "replace").splitlines()
     fields = version[1].split()
     while line := file.readline():
-        if not line.strip():
+        record = record_line(line, fields)
+        if not record:
             continue
         offset = file.tell() - len(line)
-        record = dict(zip(fields, line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields) - 1), strict=True))
         length = int(record["Archive-length"])
         block = file.read(length)
         head, payload = split_http(block)
@@ -93,9 +126,9 @@ def _read(spark: SparkSession, path: str, parse: Callable[[str, BinaryIO], Itera
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 data = io.BytesIO(memoryview(content.as_buffer()))
-                file = gzip.GzipFile(fileobj=data) if content.as_buffer()[:2].to_pybytes() == b"\x1f\x8b" else data
+                file = io.BufferedReader(Unpacked(data)) if content.as_buffer()[:2].to_pybytes() == b"\x1f\x8b" else data
                 rows, size = [], 0
-                for record in parse(path.as_py(), io.BufferedReader(file) if file is not data else data):
+                for record in parse(path.as_py(), file):
                     rows.append({name: record[name] for name in names})
                     size += len(record["payload"])
                     if size > BATCH_BYTES:

@@ -167,7 +167,9 @@ def scan_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     best = F.filter(alike, lambda x: ~F.exists(alike, lambda other: beats(other, x)))
     named = F.transform(best, lambda x: F.struct(x["likeness"].alias("likeness"), x["licence"].alias("licence")))
     rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("text", "licences")]
-    return (documents.select(*rest, normalised(F.coalesce("text", F.lit(""))).alias(plain))
+    # Most texts have no telling word, hence no notice; they are left before anything is split.
+    told = F.lower("text").rlike("(?:" + "|".join(sorted({max(pair.split(), key=len) for pair in places})) + ")")
+    return (documents.select(*rest, normalised(F.when(told, F.col("text")).otherwise("")).alias(plain))
             .select(*rest, fitting.alias(every), text_words.alias(flat)).select(*rest, every, flat, F.concat(F.lit(" "), F.concat_ws(" ", flat), F.lit(" ")).alias(joined), marked.alias(marks))
             .select(*rest, with_pairs.alias(passages)).select(*rest, F.flatten(F.transform(passages, compare)).alias(alike))
             .select(*rest, named.alias(alike))

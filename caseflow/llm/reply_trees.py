@@ -11,7 +11,8 @@ so that no message can fake a turn and everything can be read back. The loss mas
 lists where assistant texts stand; only these are to be learnt.
 
 Defined cases: a NULL text is empty and a NULL role is an empty role; a message
-whose parent is missing starts a tree; of equally good branches the one with the
+whose parent is missing starts a tree, and so does each of several messages that
+answer one another in a circle; of equally good branches the one with the
 smallest leaf id comes first; an empty table gives an empty result.
 """
 
@@ -48,13 +49,18 @@ def branches(messages: DataFrame) -> DataFrame:
     reached = ids.join(parents, "message_id", "left_anti").select(F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("distance"))
     known = ids.select(F.col("message_id").alias("parent_id"))
     jumps = w.stored(ids.join(known, "parent_id", "left_semi").select("message_id", F.col("parent_id").alias("above")), "reply-jumps")
-    step = 1
+    levels, total = [], ids.count()
     while not jumps.isEmpty():
-        further = reached.join(jumps, "message_id").select("leaf", F.col("above").alias("message_id"), (F.col("distance") + step).alias("distance"))
-        reached = w.stored(reached.unionAll(further), "reply-paths")
+        if 1 << len(levels) > total:
+            # No path is that long: what is still reached lies on a circle.
+            circle = jumps.select(F.col("above").alias("message_id")).distinct().withColumn("_cut", F.lit(True))
+            return branches(ids.join(circle, "message_id", "left").select("message_id", F.when(F.col("_cut").isNull(), F.col("parent_id")).alias("parent_id")))
+        levels.append(jumps)
         jumps = w.stored(jumps.join(jumps.select(F.col("message_id").alias("above"), F.col("above").alias("next")), "above")
                          .select("message_id", F.col("next").alias("above")), "reply-jumps")
-        step *= 2
+    for level, above in enumerate(levels):
+        further = reached.join(above, "message_id").select("leaf", F.col("above").alias("message_id"), (F.col("distance") + (1 << level)).alias("distance"))
+        reached = w.stored(reached.unionAll(further), "reply-paths")
     return reached
 
 

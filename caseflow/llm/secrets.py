@@ -4,15 +4,17 @@ Three patterns find what announces itself: assignments to names such as
 ``password``, access keys and long hexadecimal strings. A battery of randomness
 tests adds strings that nothing announces. Candidates are long runs that mix
 letters and digits. The characters of a run tell its encoding, and under the
-assumption that a generator drew them evenly from that alphabet three tests give
-a p-value: chi-squared for even use of the alphabet, the runs test for its upper
-and lower half, and the correlation of neighbouring characters.
-
-Many strings are tested at once, and a short one can look random by chance.
-Within each encoding and length class the Benjamini-Hochberg rule therefore
-decides which strings are *not* random, with a bounded share of wrong
-rejections; its limit comes from counts per p-value class over the whole corpus.
-What remains and carries at least ``MIN_BITS`` bits is reported as ``random``.
+assumption that a generator drew them evenly from that alphabet four tests give
+a p-value: chi-squared for even use of the alphabet, by single characters and by
+groups of them (digits, letters common in words, other letters), the runs test for
+its upper and lower half, and the correlation of neighbouring characters.
+
+p-values of random strings spread evenly from 0 to 1; those of names and other
+ordinary strings crowd near 0. A string counts as random from a limit that keeps
+ordinary ones to a small share of those reported. The upper half of the p-values tells
+how many random strings there are; what exceeds their even share above a limit is
+ordinary. Each encoding and length class has its own limit, since short strings are
+harder to tell apart. Strings of fewer than ``MIN_BITS`` bits are never reported.
 
 Defined cases: NULL is an empty text and holds nothing; equal texts get equal
 spans; spans are code-point offsets, end exclusive; those of one kind never overlap.
@@ -22,7 +24,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from caseflow.llm import words as w
 from caseflow.sources.tables import read_table
@@ -34,11 +35,15 @@ RUN = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 MIN_BITS = 80
-FALSE_REJECTIONS = 0.05
-#: p-values are counted in classes of a quarter of a power of two.
-CLASSES_PER_HALVING = 4
+#: Wanted share of ordinary strings among those reported as random.
+FALSE_ALARMS = 0.05
+#: Limits tried for the p-value, from the loosest to the one that defines the upper half.
+LIMITS = tuple(i / 20 for i in range(1, 11))
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: The letters that make up four fifths of ordinary English text.
+COMMON = "etaoinshrdlu"
+LETTER_GROUPS = (DIGITS, *(f(x) for f in (str.lower, str.upper) for x in (COMMON, "".join(sorted(set(LOWER) - set(COMMON))))))
 #: Encodings with the characters they use, the narrowest first.
 ENCODINGS = {"hex": DIGITS + "abcdef", "upper hex": DIGITS + "ABCDEF", "base32": UPPER + "234567", "lower base36": DIGITS + LOWER,
              "upper base36": DIGITS + UPPER, "base62": DIGITS + UPPER + LOWER, "base64": UPPER + LOWER + DIGITS + "+/-_="}
@@ -99,29 +104,35 @@ def randomness(runs: DataFrame) -> DataFrame:
         "varies": F.reduce("centred", F.lit(0.0), lambda a, x: a + x * x),
         "follows": F.reduce(F.zip_with("centred", F.slice("centred", F.lit(2), F.size("centred")), lambda a, b: a * F.coalesce(b, F.lit(0.0))),
                             F.lit(0.0), lambda a, x: a + x)})
-    chi = k / n * F.col("squares") - n
-    spread = 2 / (9 * (k - 1))
-    uneven = (F.pow(F.greatest(chi, F.lit(0.0)) / (k - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+
+    def uneven(chi: Column, free: Column) -> Column:
+        spread = 2 / (9 * free)
+        return (F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+
+    def among(c: str, group: str) -> Column:
+        return F.length(c) - F.length(F.translate(c, group, ""))
+    shares = [among("alphabet", group) / k for group in LETTER_GROUPS]
+    grouped = sum(F.when(share > 0, F.pow(among("match", group) - n * share, F.lit(2)) / (n * share)).otherwise(0.0)
+                  for group, share in zip(LETTER_GROUPS, shares, strict=True))
+    groups = sum((share > 0).cast("double") for share in shares)
     run_spread = (F.col("expected") - 1) * (F.col("expected") - 2) / (n - 1)
     run_z = F.when(run_spread > 0, F.abs(F.col("seen") - F.col("expected")) / F.sqrt(F.greatest(run_spread, F.lit(1e-9)))).otherwise(10.0)
     serial_z = F.when(F.col("varies") > 0, F.abs(F.col("follows")) / F.greatest(F.col("varies"), F.lit(1e-9)) * F.sqrt(n)).otherwise(10.0)
-    p = F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(run_z), 2 * _tail(serial_z)))
+    least = F.least(_tail(uneven(k / n * F.col("squares") - n, k - 1)), _tail(uneven(grouped, groups - 1)), 2 * _tail(run_z), 2 * _tail(serial_z))
+    p = 1 - F.pow(1 - F.least(F.lit(1.0), least), F.lit(4))
     return counted.select(*runs.columns, "encoding", F.floor(F.log2(n)).alias("length_class"), p.alias("p"), (n * F.log2(k)).alias("bits"))
 
 
-def rejection_limits(tested: DataFrame) -> DataFrame:
-    """Per encoding and length class the p-value class from which strings count as not random."""
-    group = ["encoding", "length_class"]
-    classes = tested.groupBy(*group, p_class().alias("p_class")).count()
-    smaller = Window.partitionBy(*group).orderBy(F.desc("p_class"))
-    share = F.sum("count").over(smaller) / F.sum("count").over(Window.partitionBy(*group))
-    return (classes.withColumn("share", share)
-            .where(F.pow(F.lit(2.0), -F.col("p_class") / CLASSES_PER_HALVING) <= FALSE_REJECTIONS * F.col("share"))
-            .groupBy(*group).agg(F.min("p_class").alias("limit")))
+def random_limits(tested: DataFrame) -> DataFrame:
+    """Per encoding and length class the p-value from which strings count as random.
 
-
-def p_class() -> Column:
-    return F.floor(-CLASSES_PER_HALVING * F.log2(F.greatest("p", F.lit(1e-300))))
+    It is the loosest limit above which ordinary strings, apart from chance
+    (two standard deviations), are at most ``FALSE_ALARMS`` of all.
+    """
+    counts = tested.groupBy("encoding", "length_class").agg(*[F.count_if(F.col("p") >= limit).alias(f"above_{i}") for i, limit in enumerate(LIMITS)])
+    upper = F.col(f"above_{len(LIMITS) - 1}") / (1 - LIMITS[-1])
+    fits = [F.when(F.col(f"above_{i}") * (1 - FALSE_ALARMS) - upper * (1 - limit) <= 2 * F.sqrt(f"above_{i}"), limit) for i, limit in enumerate(LIMITS)]
+    return counts.select("encoding", "length_class", F.coalesce(*fits, F.lit(LIMITS[-1])).alias("limit"))
 
 
 def find_secrets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,8 +150,8 @@ def find_secrets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
                .select(F.col(key).alias("text_key"), "announced", "runs").dropDuplicates(["text_key"]))
     tested = w.stored(randomness(holding.select("text_key", "announced", F.inline("runs"))), "tested-strings")
     apart = ~F.exists("announced", lambda x: (x["start"] < F.col("end")) & (x["end"] > F.col("start")))
-    random = (tested.join(F.broadcast(rejection_limits(tested)), ["encoding", "length_class"], "left")
-              .where((F.col("bits") >= MIN_BITS) & (F.col("limit").isNull() | (p_class() < F.col("limit"))) & apart)
+    random = (tested.join(F.broadcast(random_limits(tested)), ["encoding", "length_class"])
+              .where((F.col("bits") >= MIN_BITS) & (F.col("p") >= F.col("limit")) & apart)
               .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", F.lit(3).alias("kind"), "end"))).alias("added")))
     spans = (holding.select("text_key", "announced").join(random, "text_key", "left")
              .withColumn("added", F.coalesce("added", F.array().cast("array<struct<start:int,kind:int,end:int>>")))

@@ -84,3 +84,27 @@ def test_reply_trees(spark):
     best = reply_trees.format_conversations(messages, per_conversation=1)
     assert sorted(row["leaf"] for row in best.collect()) == ["e", "f"]
     assert reply_trees.format_conversations(messages.limit(0)).count() == 0
+
+
+def test_messages_in_a_circle_start_trees(spark):
+    # Made-up messages: a, b and c answer one another, d and e hang on them.
+    rows = [("a", "c"), ("b", "a"), ("c", "b"), ("d", "a"), ("e", "d"), ("f", "f"), ("g", None)]
+    messages = spark.createDataFrame([(1, m, p, "user", m, 1.0) for m, p in rows], "conv_id bigint, message_id string, parent_id string, role string, text string, score double")
+    found = {row["leaf"]: [t.text for t in row["turns"]]
+             for row in reply_trees.format_conversations(messages).select("leaf", reply_trees.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert found == {"b": ["b"], "c": ["c"], "e": ["a", "d", "e"], "f": ["f"], "g": ["g"]}
+
+
+def test_damaged_archives_cost_one_record(spark, tmp_path):
+    # Made-up archives, deliberately damaged: a record line without its length, and compressed data that end early.
+    version = "1 0 made\nURL IP-address Archive-date Content-type Archive-length\n"
+    start = f"filedesc://x 0.0.0.0 20010101000000 text/plain {len(version)}\n{version}\n"
+    noise = "".join(f"{i * 7919 % 10007} " for i in range(4000))
+    (tmp_path / "lines.arc").write_bytes((start + "http://a/ 1.2.3.4 20010203040506 text/plain 2\nhi\nhttp://b/ 1.2.3.4 20010203040506 text/plain ?\nlost text\n"
+                                          "http://c/ 1.2.3.4 20010203040506 text/plain 3\nend\n").encode())
+    packed = gzip.compress(f"{start}http://d/ 1.2.3.4 20010203040506 text/plain 2\nhi\nhttp://e/ 1.2.3.4 20010203040506 text/plain {len(noise)}\n{noise}\n".encode())
+    (tmp_path / "cut.arc.gz").write_bytes(packed[:len(packed) // 2])
+    found = {row["url"]: (row["payload"].decode(), row["truncated"]) for row in archives.read_arc(spark, str(tmp_path)).collect()}
+    cut, truncated = found.pop("http://e/")
+    assert found == {"http://a/": ("hi", False), "http://c/": ("end", False), "http://d/": ("hi", False)}
+    assert truncated and cut and noise.startswith(cut)
