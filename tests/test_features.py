@@ -95,3 +95,10 @@ def test_causal_frame_fills_numbers_with_medians(spark, odd_root):
     for c in FT.CAUSAL_NUMERIC:
         assert df.filter(f"{c} is null").count() == 0
     assert df.filter("trim(call_to_action_type) = '' or call_to_action_type is null").count() == 0
+
+
+def test_exploratory_trajectory_has_attendance(spark, odd_root):
+    t = Tables(spark, odd_root)
+    found = {r.education_record_id: r.windowed_attendance_rate for r in FT.trajectory_frame(t, "exploratory").collect()}
+    known = FT.checkin_attendance_history(t.education_records, FT.education_checkin_pairs(t.education_records)).collect()
+    assert found and found == {r.education_record_id: r.windowed_attendance_rate for r in known}
