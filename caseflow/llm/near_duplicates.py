@@ -6,15 +6,17 @@ random trees. A node of a tree chooses one or two places of the minwise signatur
 and a text moves on to the child named by its own minwise value there. Two texts
 meet at a child as often as their sets are similar; a node chooses
 ``1 / SIMILARITY`` places on average, so that pairs at the threshold keep a steady
-chance to stay together. Small nodes compare all their texts; larger ones compare
-each text with a few of their members, and all their texts walk on as long as many
-of them aren't connected. ``TREES`` independent trees repeat this until hardly any
-pair is missed.
+chance to stay together. Nodes of up to ``LAST_NODE`` texts compare all of them;
+larger ones compare each text with a few of their members, and all their texts walk
+on as long as many of them aren't connected. ``TREES`` independent trees repeat this
+until hardly any pair is missed.
 
 Candidates are confirmed on the full sets, in three steps. First every text is
 checked against its likeliest partner, which ties most groups of copies together.
 Then only candidates between texts that aren't yet connected are left, and at last
-those from what remains of the large nodes, level by level. A text walks on only as
+those from what remains of the other nodes, level by level. Where many texts of a node
+aren't connected, their full sets are compared in blocks of bounded size, and a block
+reports what it connected rather than its pairs. A text walks on only as
 long as ``SIMILARITY`` of its shingles occur in open texts of other components: without
 them it can't have a link that is still missing. This is tested again whenever links
 have joined components.
@@ -47,9 +49,16 @@ TREES = 12
 PLACES = 128
 FIRST_DEPTH = 2
 SMALL_NODE = 12
-LAST_NODE = 128
+LAST_NODE = 4096
 PICKS = 16
 
+#: Texts, and shingles in them, that a block of a node holds on average.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 19
+#: Nodes of more blocks than this hold very long texts: their signatures are compared first.
+MOST_BLOCKS = LAST_NODE // BLOCK_TEXTS
+#: Distinct shingles counted at a time.
+COUNTED = 4096
+
 #: Of PLACES one-bit signatures, a pair at the threshold differs in 16 on average (deviation 3.7).
 MOST_DIFFERENT_BITS = 36
 
@@ -135,16 +144,18 @@ def shared_nodes(nodes: DataFrame, sets: DataFrame, components: DataFrame | None
     """Rows (node, id) of nodes with several members, with what comparing them takes.
 
     ``group`` is the member's component as far as known, ``main`` the node's most
-    frequent one, and ``outside`` the number of members that aren't in it.
+    frequent one, ``outside`` the number of members that aren't in it, and ``total``
+    the number of shingles in the node.
     """
     several = nodes.groupBy("node").count().where("count > 1").select("node")
     rows = nodes.join(several, "node", "left_semi").join(sets.select("id", F.struct("n", "bits").alias("sign")), "id")
     if components is not None:
         rows = rows.join(components, "id", "left")
     rows = w.stored(rows.select("node", "id", "sign", (F.coalesce("component", "id") if components is not None else F.col("id")).alias("group")), "tree-nodes")
-    groups = rows.groupBy("node", "group").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "id"), "id", "sign")).alias("pick"))
-    frequent = (groups.groupBy("node").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("size"), F.min("pick").alias("pick"))
-                .select("node", F.col("main.group").alias("main"), (F.col("size") - F.col("main.n")).alias("outside"), "size", "pick").where("outside > 0"))
+    groups = rows.groupBy("node", "group").agg(F.count("*").alias("n"), F.sum("sign.n").alias("total"),
+                                             F.min(F.struct(F.xxhash64("node", "id"), "id", "sign")).alias("pick"))
+    frequent = (groups.groupBy("node").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("size"), F.sum("total").alias("total"), F.min("pick").alias("pick"))
+                .select("node", F.col("main.group").alias("main"), (F.col("size") - F.col("main.n")).alias("outside"), "size", "total", "pick").where("outside > 0"))
     return w.stored(rows.join(frequent, "node"), "shared-nodes")
 
 
@@ -164,24 +175,73 @@ def compare_members(shared: DataFrame) -> DataFrame:
     return met.unionAll(tied).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "different").distinct()
 
 
-def walk_on(nodes: DataFrame, sets: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs from one level of large nodes, and the nodes (node, id) of the next level.
+def walk_on(nodes: DataFrame, sets: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs from one level of nodes, rows (node, id, group, blocks) to compare in blocks, and the nodes (node, id) of the next level.
 
-    Nodes of up to ``LAST_NODE`` members, or with few outside the main component,
-    compare the members outside it with all members. In other nodes these meet
-    ``PICKS`` members, which ties most groups together, and then every member walks
-    on: those of the main component are partners for the others further down.
+    Where few members are outside the main component, these meet all members. Other
+    nodes of up to ``LAST_NODE`` members are compared in blocks. In larger ones the
+    members outside meet ``PICKS`` members, which ties most groups together, and then
+    every member walks on: those of the main component are partners for the others
+    further down.
     """
-    known = shared_nodes(nodes, sets, components)
-    full = (F.col("size") <= LAST_NODE) | (F.col("outside") <= SMALL_NODE)
-    picked = (known.where(~full).groupBy("node", F.pmod(F.xxhash64("node", "id"), F.lit(PICKS)).alias("part"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    known = shared_nodes(nodes, sets, components).withColumn("blocks", blocks)
+    fits = (F.col("size") <= LAST_NODE) & (F.col("blocks") <= MOST_BLOCKS)
+    full = (F.col("outside") <= SMALL_NODE) | ((F.col("size") <= BLOCK_TEXTS) & ~fits)
+    larger = known.where(~full & ~fits)
+    picked = (larger.groupBy("node", F.pmod(F.xxhash64("node", "id"), F.lit(PICKS)).alias("part"))
               .agg(F.min(F.struct(F.xxhash64("id", "node").alias("turn"), "id", "sign", "group")).alias("p")).select("node", "p.id", "p.sign", "p.group"))
-    a = known.where(F.col("group") != F.col("main")).alias("a")
+    a = known.where((F.col("group") != F.col("main")) & (full | ~fits)).alias("a")
     b = known.where(full).select("node", "id", "sign", "group").unionAll(picked).alias("b")
     met = (a.join(b, (F.col("a.node") == F.col("b.node")) & (F.col("a.group") != F.col("b.group")) & _alike("a.sign", "b.sign"))
            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
-    left = known.where(~full).select("node", "id").join(sets.select("id", "places"), "id")
-    return met.distinct(), w.stored(descend(left).select("node", "id"), "open-nodes")
+    left = larger.select("node", "id").join(sets.select("id", "places"), "id")
+    return met.distinct(), known.where(~full & fits).select("node", "id", "group", "blocks"), w.stored(descend(left).select("node", "id"), "open-nodes")
+
+
+def _common(members: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of shingles that each text of ``left`` has in common with each of ``right``."""
+    counts = np.diff(members.offsets.to_numpy())
+    shingles, column, texts = np.unique(members.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(members)), counts)
+    # Only shingles of several texts count; they are numbered anew and taken in order.
+    number = np.cumsum(texts > 1) - 1
+    several = texts[column] > 1
+    row, column = row[several], number[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, int(number[-1]) + 1 if len(shingles) else 0, COUNTED):
+        at = slice(*np.searchsorted(column, [first, first + COUNTED]))
+        has = np.zeros((len(members), COUNTED), dtype=np.float32)
+        has[row[at], column[at] - first] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _connect_block(rows: pa.Table) -> pa.Table:
+    """Links (a, b) that tie together what is linked between two blocks, or within one."""
+    rows = rows.combine_chunks()
+    ids, group, second = (rows[c].to_numpy() for c in ("id", "group", "second"))
+    members = pa.concat_arrays(rows["members"].chunks)
+    left, right = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(ids)),) * 2
+    common, n = _common(members, left, right), np.diff(members.offsets.to_numpy())
+    linked = (common >= SIMILARITY * (n[left][:, None] + n[right] - common)) & (group[left][:, None] != group[right])
+    a, b = np.nonzero(linked)
+    pairs = pa.RecordBatch.from_arrays([pa.array(ids[left[a]]), pa.array(ids[right[b]])], ["a", "b"])
+    return pa.Table.from_batches(_local_stars(iter([pairs])))
+
+
+def compare_blocks(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) within nodes, from the full sets. ``rows``: node, id, group, blocks; ``members``: id, members.
+
+    A node's texts are dealt to its blocks, and each two blocks meet in a group of
+    their own, so that no task holds more than two of them at a time.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    met = (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).alias("second"), "id", "group"))
+    return met.join(members.select("id", "members"), "id").groupBy("node", "i", "j").applyInArrow(_connect_block, "a bigint, b bigint")
 
 
 def with_possible_partners(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -285,11 +345,14 @@ def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
     links = w.stored(confirm(likely, members), "first-links")
     known = connect(links)
     found, nodes, tried = pairs.select("a", "b"), shared.where(F.col("outside") > SMALL_NODE).select("node", "id"), likely
-    open_members, open_sets, joined = members, sets, True
+    open_members, open_sets, blocks, joined = members, sets, None, True
     while True:
         apart = w.stored(still_apart(found, known).join(tried, ["a", "b"], "left_anti"), "open-pairs")
         tried = tried.unionAll(apart)
-        links = w.stored(confirm(apart, open_members), "confirmed-links")
+        links = confirm(apart, open_members)
+        if blocks is not None:
+            links = links.unionAll(compare_blocks(blocks, open_members))
+        links = w.stored(links, "confirmed-links")
         if not links.isEmpty():
             known, joined = connect(known.select(F.col("component").alias("a"), F.col("id").alias("b")).unionAll(links)), True
         if nodes.isEmpty():
@@ -299,7 +362,7 @@ def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
             open_sets = w.stored(open_sets.join(open_members.select("id"), "id", "left_semi"), "open-sets")
             nodes, joined = nodes.join(open_sets.select("id"), "id", "left_semi"), False
         # What is connected by now needn't walk on, so nodes of copies end early.
-        found, nodes = walk_on(nodes, open_sets, known)
+        found, blocks, nodes = walk_on(nodes, open_sets, known)
     numbered = w.stored(sets.select("id", "set_key", "own_id").join(known, "id", "left")
                         .select("set_key", "own_id", F.coalesce("component", "id").alias("component")), "components")
     smallest = numbered.groupBy("component").agg(F.min("own_id").alias("component_id"))
