@@ -151,7 +151,7 @@ def group_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
     rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in {"text", "fingerprint", "component_id"}]
     marked = w.stored(documents.select(*rest, fingerprint_texts("text").alias("fingerprint")), "fingerprints")
     prints = w.stored(marked.groupBy(F.col("fingerprint").alias("id")).agg(F.min(F.col(f"`{id_column}`")).alias("own_id")), "distinct-fingerprints")
-    known = connect(link_fingerprints(prints.select("id")))
+    known = connect(w.stored(link_fingerprints(prints.select("id")), "fingerprint-links"))
     grouped = w.stored(prints.join(known, "id", "left").select("id", "own_id", F.coalesce("component", "id").alias("component")), "fingerprint-groups")
     smallest = grouped.groupBy("component").agg(F.min("own_id").alias("component_id"))
     labels = w.stored(grouped.join(smallest, "component").select(F.col("id").alias("fingerprint"), "component_id"), "fingerprint-labels")

@@ -58,6 +58,8 @@ BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 19
 MOST_BLOCKS = LAST_NODE // BLOCK_TEXTS
 #: Distinct shingles counted at a time.
 COUNTED = 4096
+#: Links that a task connects at a time.
+TASK_LINKS = 1 << 17
 
 #: Of PLACES one-bit signatures, a pair at the threshold differs in 16 on average (deviation 3.7).
 MOST_DIFFERENT_BITS = 36
@@ -199,7 +201,7 @@ def walk_on(nodes: DataFrame, sets: DataFrame, components: DataFrame) -> tuple[D
     return met.distinct(), known.where(~full & fits).select("node", "id", "group", "blocks"), w.stored(descend(left).select("node", "id"), "open-nodes")
 
 
-def _common(members: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def common_counts(members: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Number of shingles that each text of ``left`` has in common with each of ``right``."""
     counts = np.diff(members.offsets.to_numpy())
     shingles, column, texts = np.unique(members.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -225,7 +227,7 @@ def _connect_block(rows: pa.Table) -> pa.Table:
     ids, group, second = (rows[c].to_numpy() for c in ("id", "group", "second"))
     members = pa.concat_arrays(rows["members"].chunks)
     left, right = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(ids)),) * 2
-    common, n = _common(members, left, right), np.diff(members.offsets.to_numpy())
+    common, n = common_counts(members, left, right), np.diff(members.offsets.to_numpy())
     linked = (common >= SIMILARITY * (n[left][:, None] + n[right] - common)) & (group[left][:, None] != group[right])
     a, b = np.nonzero(linked)
     pairs = pa.RecordBatch.from_arrays([pa.array(ids[left[a]]), pa.array(ids[right[b]])], ["a", "b"])
@@ -257,40 +259,53 @@ def with_possible_partners(members: DataFrame, components: DataFrame) -> DataFra
     return members.join(found, "id").where(F.col("found") >= SIMILARITY * F.col("n")).drop("found")
 
 
+def _stars(parent: dict[int, int]) -> pa.RecordBatch:
+    """Every id with the smallest one it is connected with, which all links in ``parent`` lead down to."""
+    for x in sorted(parent):
+        parent[x] = parent[parent[x]]
+    ids = [x for x, top in parent.items() if x != top]
+    return pa.RecordBatch.from_arrays([pa.array([parent[x] for x in ids], pa.int64()), pa.array(ids, pa.int64())], ["a", "b"])
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point every id of a stretch of links to the smallest id it is connected with there."""
-    for batch in batches:
-        parent: dict[int, int] = {}
+    parent: dict[int, int] = {}
 
-        def root(x: int, parent: dict[int, int] = parent) -> int:
-            while (up := parent.setdefault(x, x)) != x:
-                parent[x] = x = parent.setdefault(up, up)
-            return x
+    def root(x: int) -> int:
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = x = parent[up]
+        return x
+    for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
             a, b = root(a), root(b)
             parent[max(a, b)] = min(a, b)
-        rows = [(root(x), x) for x in list(parent)]
-        yield pa.RecordBatch.from_arrays([pa.array([a for a, b in rows if a != b], pa.int64()), pa.array([b for a, b in rows if a != b], pa.int64())], ["a", "b"])
+        if len(parent) >= 2 * TASK_LINKS:
+            yield _stars(parent)
+            parent.clear()
+    yield _stars(parent)
 
 
 def connect(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id: (id, component).
 
-    Links are first shortened within each batch of rows. Then every id takes over the
-    smallest id that it or its neighbours know of, until each points straight to it;
-    the rounds grow with the logarithm of a group's diameter.
+    Links are first shortened within tasks of about ``TASK_LINKS``; if one task does,
+    that is all. Otherwise every id takes over the smallest id that it or its neighbours
+    know of, until each points straight to it; the rounds grow with the logarithm of a
+    group's diameter.
     """
-    edges = w.stored(links.select("a", "b").mapInArrow(_local_stars, "a bigint, b bigint"), "links")
+    edges = links.select("a", "b")
     while True:
+        tasks = edges.count() // TASK_LINKS + 1
+        edges = w.stored(edges.coalesce(tasks).mapInArrow(_local_stars, "a bigint, b bigint"), "links")
         # Done when every id has one parent and no parent has a parent of its own.
         roles = edges.select("b", F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(edges.select("a", F.lit(0), F.lit(1)).distinct())
-        if roles.groupBy("b").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("up > 1 or up > 0 and down > 0").isEmpty():
+        if tasks == 1 or roles.groupBy("b").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("up > 1 or up > 0 and down > 0").isEmpty():
             return edges.select(F.col("b").alias("id"), F.col("a").alias("component"))
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("least").alias("a"), "b")
         own = least.where("least < a").select(F.col("least").alias("a"), F.col("a").alias("b"))
-        starred = w.stored(larger.unionAll(own).where("a < b").mapInArrow(_local_stars, "a bigint, b bigint"), "stars")
+        starred = w.stored(larger.unionAll(own).where("a < b").distinct(), "stars")
         parents = starred.groupBy("b").agg(F.min("a").alias("parent"))
         edges = w.stored(
             starred.join(parents, "b").select(F.col("parent").alias("a"), F.when(F.col("a") == F.col("parent"), F.col("b")).otherwise(F.col("a")).alias("b"))
