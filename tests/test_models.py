@@ -1,4 +1,5 @@
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,12 @@ def test_donor_scores_obey_their_laws(spark, root):
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
 
 
+def test_missing_models_are_trained_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(T, "ensure_model", lambda spark, root, name: both.wait() and name or name)
+    assert T.ensure_models(spark, "anywhere", "retention", "giving") == ["retention", "giving"]
+
+
 def test_overfit_rating_rules(spark):
     from caseflow.operators.evaluation import overfit_gap
     rows = [("retention", "a", "accuracy", 0.95, 0.80), ("retention", "b", "accuracy", 0.85, 0.80),
