@@ -88,6 +88,20 @@ def test_missing_models_are_trained_side_by_side(spark, monkeypatch):
     assert T.ensure_models(spark, "anywhere", "retention", "giving") == ["retention", "giving"]
 
 
+def test_overfit_check_refits_only_candidates_that_were_not_selected(spark, root, monkeypatch):
+    saved = {name: T.load_bundle(spark, T.ensure_model(spark, root, name)) for name in ("retention", "giving")}
+    refitted = []
+
+    def fit(spec, candidate, data):
+        refitted.append((spec.name, candidate))
+        return saved[spec.name][0]
+    monkeypatch.setattr(T, "fit_pipeline", fit)
+    rows = T.overfit_gap_scores(spark, root).collect()
+    every = {(name, candidate) for name in saved for candidate in T.SPECS[name].candidates}
+    assert {(r.model, r.candidate) for r in rows} == every and len(rows) == 6
+    assert sorted(refitted) == sorted(every - {(name, manifest["candidate"]) for name, (_, manifest) in saved.items()})
+
+
 def test_overfit_rating_rules(spark):
     from caseflow.operators.evaluation import overfit_gap
     rows = [("retention", "a", "accuracy", 0.95, 0.80), ("retention", "b", "accuracy", 0.85, 0.80),
