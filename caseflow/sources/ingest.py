@@ -62,15 +62,16 @@ def check_rows(df: DataFrame, table: str, references: list[tuple[str, DataFrame,
     required = REQUIRED[table] if required is None else required
     repeated = (df.select(key, row_fingerprint(df).alias("_row")).groupBy(key).agg(
         F.count("*").alias("_copies"), (F.min("_row") != F.max("_row")).alias("_shared")).where("_copies > 1").drop("_copies"))
-    known = df.join(repeated, key, "left")
+    known = df.join(repeated.hint("shuffle_hash"), key, "left")  # few keys repeat, so whole rows needn't be sorted
     once = F.col("_shared").isNull() & F.col(key).isNotNull()
     tagged = known.where(once).unionAll(known.where(~once).dropDuplicates())
     rule: Column = F.lit(None).cast("string")
     checks = [(F.col(c).isNull(), f"missing_{c}") for c in required]
     checks.append((F.coalesce(F.col("_shared"), F.lit(False)), "duplicate_key"))
     for i, (col, parent, name) in enumerate(references):
-        hits = parent.select(F.col(parent.columns[0]).alias(col)).distinct().withColumn(f"_ref{i}", F.lit(True))
-        tagged = tagged.join(hits, col, "left")
+        hits = parent.select(F.col(parent.columns[0]).alias(f"_ref{i}")).distinct()
+        # Rows without a reference match nothing. They are dealt by their own key, as one task would get all of them otherwise.
+        tagged = tagged.join(hits, (F.coalesce(col, key) == F.col(f"_ref{i}")) & F.col(col).isNotNull(), "left")
         checks.append((F.col(col).isNotNull() & F.col(f"_ref{i}").isNull(), name))
     for cond, name in reversed(checks):
         rule = F.when(cond, F.lit(name)).otherwise(rule)

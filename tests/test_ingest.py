@@ -1,3 +1,7 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from caseflow.sources import ingest
 from caseflow.sources.snapshots import SnapshotStore
 from caseflow.sources.tables import Tables
@@ -52,6 +56,21 @@ def test_posts_load_keeps_one_copy_and_drops_conflicting_keys(spark):
     assert (c.rows_read, c.duplicates_dropped) == (5, 1)
 
 
+def test_rows_without_a_reference_are_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Row 7 refers to itself as a post, row 8 to an unknown one; the others to none.
+        gifts = spark.range(400).select(F.col("id").alias("donation_id"), F.when(F.col("id").isin(7, 8), F.col("id")).alias("post_id"))
+        tagged, _ = ingest.check_rows(gifts, "donations", [("post_id", spark.createDataFrame([(7,), (9,)], "post_id long"), "unknown_post")], [])
+        rows = tagged.select("donation_id", "post_id", "_rule", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert {r.donation_id for r in rows if r._rule} == {8} and len(rows) == 400 and tagged.columns == ["donation_id", "post_id", "_rule"]
+    assert max(Counter(r.part for r in rows).values()) < 200
+
+
 def test_manifest_marks_absent_tables(spark, root):
     rows = {r.table_name: r for r in ingest.dataset_manifest_job(spark, root).collect()}
     assert len(rows) == 17
