@@ -47,8 +47,8 @@ def coerce_column(c: Column, dtype: T.DataType, required: bool = False) -> Colum
             return F.coalesce(v.isin(TRUE_TOKENS), F.lit(False))
         return F.when(v.isin(TRUE_TOKENS), F.lit(True)).when(v.isin(FALSE_TOKENS), F.lit(False))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        # A decimal holds every BIGINT exactly; a double doesn't beyond 2^53.
-        return F.bround(v.try_cast("decimal(38,10)"), 0).try_cast(dtype)
+        # A decimal holds every BIGINT exactly; a double doesn't beyond 2^53. Plain digits need neither.
+        return F.coalesce(F.when(v.rlike(r"^-?\d{1,18}$"), v.try_cast(dtype)), F.bround(v.try_cast("decimal(38,10)"), 0).try_cast(dtype))
     if isinstance(dtype, T.DateType):
         return F.coalesce(F.try_to_date(v, "yyyy-MM-dd"), F.to_date(F.try_to_timestamp(v)))
     if isinstance(dtype, T.StringType):

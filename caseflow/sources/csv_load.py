@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,21 +34,25 @@ def typed_rows(text: DataFrame, schema: T.StructType, required: Iterable[str] =
     Columns that the text lacks are NULL, and missing where required. Other columns are dropped.
     """
     required, given = set(required), set(text.columns)
-    typed, problems = [], []
-    for field in schema.fields:
+    values, problems, faults, stops = [], [], [], []
+    for i, field in enumerate(schema.fields):
         own = F.col(f"`{field.name}`") if field.name in given else F.lit(None).cast("string")
-        value = coerce_column(own, field.dataType)
-        typed.append(value.alias(field.name))
+        values.append(coerce_column(own, field.dataType).alias(f"_value{i}"))
+        value = F.col(f"_value{i}")
 
         def problem(reason: str, name: str = field.name, own: Column = own) -> Column:
             return F.struct(F.lit(name).alias("column_name"), own.alias("value"), F.lit(reason).alias("reason"))
-        unreadable = ~is_ws_blank(own) & value.isNull()
+        unreadable = value.isNull() & ~is_ws_blank(own)
         found = F.when(unreadable, problem(f"not a valid {field.dataType.simpleString()}"))
         problems.append(found.when(value.isNull(), problem("missing")) if field.name in required else found)
-    rows = text.select(F.struct(*typed).alias("row"), F.array_compact(F.array(*problems)).cast(PROBLEMS).alias("problems"),
-                       F.to_json(F.struct(*[F.col(f"`{c}`") for c in text.columns])).alias("text"))
-    stops = F.exists("problems", lambda p: p["column_name"].isin(list(required))) if required else F.lit(False)
-    return rows.select("row", "problems", F.when(stops, F.col("text")).alias("set_aside"))
+        faults.append(value.isNull() if field.name in required else unreadable)
+        if field.name in required:
+            stops.append(value.isNull())
+    # Each field is converted once. Problems and the row's text are only put together where there are some.
+    row = F.struct(*[F.col(f"_value{i}").alias(field.name) for i, field in enumerate(schema.fields)])
+    return text.select("*", *values).select(
+        row.alias("row"), F.when(reduce(or_, faults), F.array_compact(F.array(*problems)).cast(PROBLEMS)).otherwise(F.array().cast(PROBLEMS)).alias("problems"),
+        F.when(reduce(or_, stops, F.lit(False)), F.to_json(F.struct(*[F.col(f"`{c}`") for c in text.columns]))).alias("set_aside"))
 
 
 def load_csv_files(spark: SparkSession, paths: Mapping[str, str], schemas: Mapping[str, T.StructType], required: Mapping[str, list[str]], out: str) -> str:
